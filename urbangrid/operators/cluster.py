@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbangrid.operators.layout import canonical_layout
+from urbangrid.operators.layout import canonical_layout, materialize
 
 CENTRE_SCHEMA = "center_id int, lat double, lon double"
 
@@ -26,7 +26,7 @@ def fit_centres(points: DataFrame, k: int = 15, seed: int = 42, max_iter: int =
                 tol: float = 1e-4, lat: str = "lat", lon: str = "lon",
                 order: Sequence[str] | None = None) -> list[tuple[float, float]]:
     """Fit k-means once; return centres sorted by (lat, lon). Empty input gives []."""
-    pts = points.select(lat, lon, *[c for c in (order or []) if c not in (lat, lon)])
+    pts = materialize(points.select(lat, lon, *[c for c in (order or []) if c not in (lat, lon)]))
     if pts.isEmpty():
         return []
     laid = canonical_layout(pts, [lat, lon, *[c for c in (order or []) if c not in (lat, lon)]])
@@ -84,32 +84,34 @@ def silhouette(assigned: DataFrame, cluster: str = "center_id", lat: str = "lat"
     The per-cluster summaries are a bounded table (checked against
     ``max_clusters``) and are inlined into the per-point expression.
     """
+    assigned = materialize(assigned.select(cluster, lat, lon))
     stats = cluster_stats(assigned, cluster, lat, lon)
-    count = stats.count()
+    rows = stats.limit(max_clusters + 1).collect()
+    count = len(rows)
     if count > max_clusters:
-        raise ValueError(f"{count} clusters exceed max_clusters={max_clusters}")
-    rows = stats.collect()
+        raise ValueError(f"more than max_clusters={max_clusters} clusters")
     spark = assigned.sparkSession
     if count < 2:
         return spark.createDataFrame([(None, count)], "silhouette double, clusters bigint")
+    # Per cluster: id, size, mean coordinates and mean squared norm.
+    summary = [(r[cluster], int(r["n"]), r["s_lat"] / r["n"], r["s_lon"] / r["n"], r["s_sq"] / r["n"])
+               for r in rows]
+    table = F.array(*[F.struct(F.lit(c).alias("id"), F.lit(n).alias("n"), F.lit(a).alias("mlat"),
+                               F.lit(b).alias("mlon"), F.lit(q).alias("msq"))
+                      for c, n, a, b, q in summary])
+    own_stats = spark.createDataFrame(summary, f"{cluster} {dict(assigned.dtypes)[cluster]}, "
+                                      "own_n long, own_lat double, own_lon double, own_sq double")
     p_sq = F.col(lat) * F.col(lat) + F.col(lon) * F.col(lon)
 
-    def mean_sq(r) -> Column:
-        n = float(r["n"])
-        return (p_sq - 2.0 * (F.col(lat) * F.lit(r["s_lat"] / n) + F.col(lon) * F.lit(r["s_lon"] / n))
-                + F.lit(r["s_sq"] / n))
-
-    own = F.lit(None).cast("double")
-    own_n = F.lit(None).cast("long")
-    others = []
-    for r in rows:
-        here = F.col(cluster) == F.lit(r[cluster])
-        own = F.when(here, mean_sq(r)).otherwise(own)
-        own_n = F.when(here, F.lit(r["n"])).otherwise(own_n)
-        others.append(F.when(here, F.lit(float("inf"))).otherwise(mean_sq(r)))
-    a = F.greatest(own, F.lit(0.0))
-    b = F.greatest(F.least(*others), F.lit(0.0))
-    s = F.when(own_n <= 1, F.lit(0.0)).otherwise(
+    def mean_sq(mlat, mlon, msq):
+        return p_sq - 2.0 * (F.col(lat) * mlat + F.col(lon) * mlon) + msq
+
+    others = F.transform(table, lambda c: F.when(c["id"] == F.col(cluster), F.lit(float("inf")))
+                         .otherwise(mean_sq(c["mlat"], c["mlon"], c["msq"])))
+    with_own = assigned.join(F.broadcast(own_stats), cluster)
+    a = F.greatest(mean_sq(F.col("own_lat"), F.col("own_lon"), F.col("own_sq")), F.lit(0.0))
+    b = F.greatest(F.array_min(others), F.lit(0.0))
+    s = F.when(F.col("own_n") <= 1, F.lit(0.0)).otherwise(
         F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
-    return assigned.agg(F.avg(s).alias("silhouette")).select(
+    return with_own.agg(F.avg(s).alias("silhouette")).select(
         "silhouette", F.lit(count).cast("bigint").alias("clusters"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbangrid.operators.cells import PIXEL_KEY
+from urbangrid.operators.layout import materialize
 from urbangrid.operators.sampling import random_first_n
 from urbangrid.operators.selection import first_n, global_row_number
 
@@ -55,7 +56,7 @@ def top_up(primary: DataFrame, filler: DataFrame, cap: int = 5000, seed: int = 7
     A cell in both inputs may appear twice, once per source. When the primary
     rows exceed the cap, a seeded uniform draw picks which survive.
     """
-    primary = primary.select(*SPRAWL_COLUMNS)
+    primary = materialize(primary.select(*SPRAWL_COLUMNS))
     filler = filler.select(*SPRAWL_COLUMNS)
     model_rows = primary.count()
     if model_rows >= cap:
@@ -73,7 +74,8 @@ def densest_top_up(primary: DataFrame, grown: DataFrame, cap: int = 5000) -> Dat
     Only the ``cap`` densest rural cells can ever be used, so the overlap test
     against the primary rows runs on that bounded set.
     """
-    primary = primary.select(*SPRAWL_COLUMNS).withColumn("_neg", -F.col("future_population"))
+    primary = materialize(primary.select(*SPRAWL_COLUMNS)
+                          .withColumn("_neg", -F.col("future_population")))
     model_rows = primary.count()
     if model_rows >= cap:
         kept = first_n(primary, cap, ["_neg", *PIXEL_KEY]).drop("_neg")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 
 def canonical_layout(df: DataFrame, order: Sequence[str], rows_per_partition: int = 2_000_000,
-                     max_partitions: int = 8192) -> DataFrame:
+                     max_partitions: int = 8192, rows: int | None = None) -> DataFrame:
     """Hash-partition on ``order`` and sort inside each partition.
 
     MLlib samples per partition (k-means initialisation, forest bootstrap and
@@ -16,6 +16,17 @@ def canonical_layout(df: DataFrame, order: Sequence[str], rows_per_partition: in
     rows in the same order. Hash placement and an in-partition sort give that
     whatever the input layout; the partition count follows the row count.
     """
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     parts = max(1, min(max_partitions, -(-rows // rows_per_partition)))
     return df.repartition(parts, *order).sortWithinPartitions(*order)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and read it from there.
+
+    Operators that scan their input several times (histogram passes, a count
+    before a fit) would otherwise recompute the whole upstream plan, from the
+    raw pixel scan on, for every pass. A reliable checkpoint also survives the
+    loss of the executors that computed it.
+    """
+    return df.checkpoint(eager=True)

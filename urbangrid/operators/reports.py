@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbangrid.functions.numbers import growth_factor
+from urbangrid.operators.layout import materialize
 
 YEARS = (1998, 2017, 2022, 2030)
 
@@ -70,6 +71,7 @@ def density_curve(values: DataFrame, column: str = "density_score", points: int
     """
     spark = values.sparkSession
     empty = spark.createDataFrame([], "point_index int, x double, density double")
+    values = materialize(values.select(column))
     st = values.agg(F.count(column).alias("n"), F.stddev_samp(column).alias("sd"),
                     F.min(column).alias("lo"), F.max(column).alias("hi")).first()
     n, sd = st["n"], st["sd"]

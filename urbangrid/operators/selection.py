@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbangrid.operators.layout import materialize
+
 
 def _lex_le(cols: Sequence[str], values: Sequence) -> Column:
     """Row tuple ``cols`` is lexicographically at most ``values``."""
@@ -38,6 +40,7 @@ def first_n(df: DataFrame, n: int, order: Sequence[str], *, final_rows: int = 50
     cols = list(order)
     if n <= 0:
         return df.limit(0)
+    df = materialize(df)
     first = df.agg(F.count(F.lit(1)).alias("rows"), F.min(cols[0]).alias("lo"),
                    F.max(cols[0]).alias("hi")).first()
     if first["rows"] <= n:
@@ -88,6 +91,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     see the same ranges.
     """
     order = list(order)
+    df = materialize(df)
     rows = df.count()
     if rows <= single_task_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -24,6 +24,7 @@ from urbangrid.operators import reports as R
 from urbangrid.operators import risk as RK
 from urbangrid.operators import sampling as S
 from urbangrid.operators.cells import PIXEL_KEY
+from urbangrid.operators.layout import canonical_layout, materialize
 from urbangrid.plans import inputs as I
 from urbangrid.session import workspace
 from urbangrid.sources.files import count_matching_files, read_matching
@@ -410,7 +411,7 @@ def _centre_frame(spark: SparkSession, centres) -> DataFrame:
 def kmeans_growth_centres(spark: SparkSession, root: str, k: int = 15,
                           seed: int = 42) -> DataFrame:
     """Up to ``k`` growth centres of the transition cells, with member counts."""
-    points = I.rule_transitions(spark, root)
+    points = materialize(I.rule_transitions(spark, root))
     centres = _centres(points, k, seed, order=PIXEL_KEY)
     members = K.assign_centres(points, centres).groupBy("center_id").agg(
         F.count(F.lit(1)).alias("members"))
@@ -440,11 +441,9 @@ def _stored(spark: SparkSession, path: str):
 def urban_classifier_training(spark: SparkSession, root: str, seed: int = 42,
                               **forest) -> DataFrame:
     """Fit the forest on an 80/20 split, save it, and report holdout metrics."""
-    from urbangrid.operators.layout import canonical_layout
-    split = S.assign_split(I.features(spark, root), seed=seed)
-    laid = canonical_layout(split.select(*PIXEL_KEY, "lat", "lon", "density_score",
-                                         "is_urban", "split"), PIXEL_KEY)
-    laid = laid.checkpoint(eager=True)
+    split = materialize(S.assign_split(I.features(spark, root), seed=seed).select(
+        *PIXEL_KEY, "lat", "lon", "density_score", "is_urban", "split"))
+    laid = materialize(canonical_layout(split, PIXEL_KEY))
     model = ML.train_classifier(laid.filter(F.col("split") == "train"), seed=seed, **forest)
     ML.save_model(model, workspace(spark, root, MODEL_DIR))
     scored = ML.score_cells(model, laid.filter(F.col("split") == "test"))
