@@ -92,3 +92,29 @@ def test_density_curve_matches_numpy_and_integrates_to_one(spark):
 def test_density_curve_empty_for_degenerate_input(spark, values):
     df = spark.createDataFrame([(x,) for x in values], "density_score double")
     assert R.density_curve(df).count() == 0
+
+
+def test_silhouette_grid_search_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    centres = rng.uniform([24, 61], [36, 76], size=(30, 2))
+    sizes = rng.integers(1, 12, size=30)
+    xy = np.concatenate([rng.normal(c, 0.2, size=(n, 2)) for c, n in zip(centres, sizes)])
+    lab = [i for i, n in enumerate(sizes) for _ in range(n)]
+    got = K.silhouette(_points(spark, xy.tolist(), lab), inline_limit=3).first()
+    assert math.isclose(got["silhouette"], _brute_silhouette(xy, lab), rel_tol=1e-9)
+
+
+def test_nearest_grid_search_matches_inline(spark):
+    from urbangrid.operators.spatial import nearest_weighted
+    rng = np.random.default_rng(13)
+    pts = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in
+                                 enumerate(rng.uniform([23, 60], [37, 77], size=(400, 2)))],
+                                "k long, lat double, lon double")
+    cs = spark.createDataFrame([(i, float(a), float(b), 0.0) for i, (a, b) in
+                                enumerate(rng.uniform([23, 60], [37, 77], size=(60, 2)))],
+                               "id long, lat double, lon double, w double")
+    inline = {r["k"]: (r["best_id"], r["best_value"]) for r in
+              nearest_weighted(pts, cs, ["k"]).collect()}
+    grid = {r["k"]: (r["best_id"], r["best_value"]) for r in
+            nearest_weighted(pts, cs, ["k"], inline_limit=4).collect()}
+    assert inline == grid

@@ -82,11 +82,16 @@ def clean_cells(pixels: DataFrame, tiles: DataFrame, min_population: float = 0.1
                 lat=STUDY_LAT, lon=STUDY_LON, decimals: int = 5, year: int = 2020) -> DataFrame:
     """Clean base-year cells, one row per surviving pixel.
 
-    Filters run before the join and the box test before the de-duplication,
-    so the shuffle carries only pixels that will be kept.
+    Repeated pixel rows are exact copies, so the de-duplication runs on the
+    narrow populated rows (key and float value) right after the pushed-down
+    filter; georeferencing and the box test follow on the distinct rows.
     """
-    clipped = clipped_cells(pixels, tiles, min_population, lat, lon)
-    return standardize_cells(clipped.dropDuplicates(PIXEL_KEY), decimals, year)
+    distinct = populated_pixels(pixels, min_population).select(*PIXEL_KEY, "value").distinct()
+    located = pixel_coordinates(distinct, tiles)
+    clipped = (clip_to_box(located, lat, lon)
+               .select("tile_id", "px_row", "px_col", "lon", "lat",
+                       F.col("value").cast("double").alias("population")))
+    return standardize_cells(clipped, decimals, year)
 
 
 def add_grid_id(df: DataFrame, decimals: int = 2) -> DataFrame:

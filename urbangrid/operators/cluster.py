@@ -43,26 +43,20 @@ def centre_table(spark, centres: Sequence[tuple[float, float]]) -> DataFrame:
     return spark.createDataFrame(rows, CENTRE_SCHEMA)
 
 
-def nearest_centre(centres: Sequence[tuple[int, float, float]], lat: str = "lat",
-                   lon: str = "lon") -> Column:
-    """Struct (distance, id) of the nearest centre by squared Euclidean distance."""
-    options = []
-    for cid, clat, clon in centres:
-        d = (F.col(lat) - F.lit(float(clat))) ** 2 + (F.col(lon) - F.lit(float(clon))) ** 2
-        options.append(F.struct(d.alias("distance"), F.lit(cid).alias("center_id")))
-    return F.array_min(F.array(*options))
-
-
-def assign_centres(points: DataFrame, centres: Sequence[tuple[int, float, float]],
-                   lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Add ``center_id`` and ``distance`` (squared) of each point's nearest centre."""
+def assign_centres(points: DataFrame, centres: Sequence[tuple[int, float, float]]) -> DataFrame:
+    """Add ``center_id`` and squared ``distance`` of each point's nearest centre.
+
+    Points carry ``lat`` and ``lon``; ties go to the lower id. The centres are
+    a bounded list (at most ``k``), inlined into one expression, so assignment
+    is a narrow projection.
+    """
+    from urbangrid.operators.spatial import inline_nearest
     if not centres:
         return (points.withColumn("center_id", F.lit(None).cast("long"))
                 .withColumn("distance", F.lit(None).cast("double")).limit(0))
-    best = nearest_centre(centres, lat, lon)
-    return (points.withColumn("_best", best)
-            .withColumn("center_id", F.col("_best.center_id"))
-            .withColumn("distance", F.col("_best.distance")).drop("_best"))
+    rows = [{"id": cid, "lat": clat, "lon": clon, "w": 0.0} for cid, clat, clon in centres]
+    return (inline_nearest(points, rows, None).withColumnRenamed("best_id", "center_id")
+            .withColumnRenamed("best_value", "distance"))
 
 
 def cluster_stats(assigned: DataFrame, cluster: str = "center_id", lat: str = "lat",
@@ -74,44 +68,40 @@ def cluster_stats(assigned: DataFrame, cluster: str = "center_id", lat: str = "l
 
 
 def silhouette(assigned: DataFrame, cluster: str = "center_id", lat: str = "lat",
-               lon: str = "lon", max_clusters: int = 20_000) -> DataFrame:
+               lon: str = "lon", inline_limit: int = 2000) -> DataFrame:
     """Mean silhouette under squared Euclidean distance; one row.
 
-    For a point p and cluster C, the mean squared distance to C's points
-    (p itself included when p is in C) is
-    ``|p|^2 - 2 p . sum_C / n_C + sumsq_C / n_C``. A point alone in its cluster
+    For a point p and cluster C with n points, mean coordinates m and mean
+    squared norm q, the mean squared distance from p to C's points (p itself
+    included when p is in C) is ``|p - m|^2 + (q - |m|^2)``. So ``a`` needs only
+    the point's own cluster summary (a join on the cluster id) and ``b`` is a
+    nearest-centre search with the spread ``q - |m|^2`` as additive weight,
+    excluding the own cluster (see ``spatial``). A point alone in its cluster
     scores 0; the result is null with fewer than two clusters or no points.
-    The per-cluster summaries are a bounded table (checked against
-    ``max_clusters``) and are inlined into the per-point expression.
     """
-    assigned = materialize(assigned.select(cluster, lat, lon))
-    stats = cluster_stats(assigned, cluster, lat, lon)
-    rows = stats.limit(max_clusters + 1).collect()
-    count = len(rows)
-    if count > max_clusters:
-        raise ValueError(f"more than max_clusters={max_clusters} clusters")
+    from urbangrid.operators.spatial import nearest_weighted
+
     spark = assigned.sparkSession
+    base = materialize(assigned.select(F.col(cluster).alias("_c"), F.col(lat).alias("lat"),
+                                       F.col(lon).alias("lon"))
+                       .withColumn("_pid", F.monotonically_increasing_id()))
+    stats = materialize(cluster_stats(base, "_c", "lat", "lon").select(
+        F.col("_c"), F.col("n"), (F.col("s_lat") / F.col("n")).alias("m_lat"),
+        (F.col("s_lon") / F.col("n")).alias("m_lon"), (F.col("s_sq") / F.col("n")).alias("q")))
+    count = stats.count()
     if count < 2:
         return spark.createDataFrame([(None, count)], "silhouette double, clusters bigint")
-    # Per cluster: id, size, mean coordinates and mean squared norm.
-    summary = [(r[cluster], int(r["n"]), r["s_lat"] / r["n"], r["s_lon"] / r["n"], r["s_sq"] / r["n"])
-               for r in rows]
-    table = F.array(*[F.struct(F.lit(c).alias("id"), F.lit(n).alias("n"), F.lit(a).alias("mlat"),
-                               F.lit(b).alias("mlon"), F.lit(q).alias("msq"))
-                      for c, n, a, b, q in summary])
-    own_stats = spark.createDataFrame(summary, f"{cluster} {dict(assigned.dtypes)[cluster]}, "
-                                      "own_n long, own_lat double, own_lon double, own_sq double")
-    p_sq = F.col(lat) * F.col(lat) + F.col(lon) * F.col(lon)
-
-    def mean_sq(mlat, mlon, msq):
-        return p_sq - 2.0 * (F.col(lat) * mlat + F.col(lon) * mlon) + msq
-
-    others = F.transform(table, lambda c: F.when(c["id"] == F.col(cluster), F.lit(float("inf")))
-                         .otherwise(mean_sq(c["mlat"], c["mlon"], c["msq"])))
-    with_own = assigned.join(F.broadcast(own_stats), cluster)
-    a = F.greatest(mean_sq(F.col("own_lat"), F.col("own_lon"), F.col("own_sq")), F.lit(0.0))
-    b = F.greatest(F.array_min(others), F.lit(0.0))
+    spread = F.col("q") - F.col("m_lat") ** 2 - F.col("m_lon") ** 2
+    centres = stats.select(F.col("_c").alias("id"), F.col("m_lat").alias("lat"),
+                           F.col("m_lon").alias("lon"), spread.alias("w"))
+    own = stats.select("_c", F.col("n").alias("own_n"), F.col("m_lat").alias("own_lat"),
+                       F.col("m_lon").alias("own_lon"), spread.alias("own_w"))
+    with_b = nearest_weighted(base, centres, ["_pid"], own="_c", inline_limit=inline_limit)
+    scored = with_b.join(own, "_c")
+    a = F.greatest((F.col("lat") - F.col("own_lat")) ** 2 + (F.col("lon") - F.col("own_lon")) ** 2
+                   + F.col("own_w"), F.lit(0.0))
+    b = F.greatest(F.col("best_value"), F.lit(0.0))
     s = F.when(F.col("own_n") <= 1, F.lit(0.0)).otherwise(
         F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
-    return with_own.agg(F.avg(s).alias("silhouette")).select(
+    return scored.agg(F.avg(s).alias("silhouette")).select(
         "silhouette", F.lit(count).cast("bigint").alias("clusters"))

@@ -7,11 +7,12 @@ cells, and it combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbangrid.functions.numbers import round_half_up
 from urbangrid.functions.text import one_decimal, thousands
+from urbangrid.operators.selection import global_row_number
 
 
 def cluster_impact(assigned: DataFrame, cluster: str = "center_id") -> DataFrame:
@@ -33,9 +34,12 @@ def attach_centres(impact: DataFrame, centres: DataFrame, decimals: int = 4) ->
 
 
 def rank_clusters(table: DataFrame, count: str = "sprawl_pixels") -> DataFrame:
-    """``risk_rank`` 1..n by count descending, ties to the lower ``center_id``."""
-    order = Window.orderBy(F.desc(count), F.asc("center_id"))
-    return table.withColumn("risk_rank", F.row_number().over(order).cast("int"))
+    """``risk_rank`` 1..n by count descending, ties to the lower ``center_id``.
+
+    With one stand-in cluster per window the table grows with the raster, so
+    the numbering is the range-partitioned global row number.
+    """
+    return global_row_number(table, [F.desc(count), F.asc("center_id")], "risk_rank")
 
 
 def risk_tiers(ranked: DataFrame, high: int = 3, medium: int = 7) -> DataFrame:
@@ -55,9 +59,8 @@ def top_cluster_labels(tiered: DataFrame, n: int = 15) -> DataFrame:
 
 def risk_report(ranked: DataFrame) -> DataFrame:
     """Display columns: centre name, area text, population text and heat."""
-    everything = Window.partitionBy()
-    lo = F.min("sprawl_pixels").over(everything)
-    hi = F.max("sprawl_pixels").over(everything)
+    bounds = ranked.agg(F.min("sprawl_pixels").alias("lo"), F.max("sprawl_pixels").alias("hi")).first()
+    lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
     heat = F.when(hi > lo, (F.col("sprawl_pixels") - lo).cast("double") / (hi - lo)) \
         .otherwise(F.lit(0.0))
     return ranked.select(

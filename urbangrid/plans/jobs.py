@@ -322,16 +322,14 @@ def _window_centre_rows(spark: SparkSession, root: str) -> DataFrame:
     return I.window_centres(spark, root)
 
 
-def nearest_centre_assignment(spark: SparkSession, root: str,
-                              max_centres: int = 5000) -> DataFrame:
+def nearest_centre_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Transition cells tagged with the nearest window-middle centre."""
-    centres = _window_centre_rows(spark, root)
-    n = centres.count()
-    if n > max_centres:
-        raise ValueError(f"{n} centres exceed max_centres={max_centres}")
-    rows = [(r["center_id"], r["lat"], r["lon"]) for r in centres.orderBy("center_id").collect()]
-    return K.assign_centres(I.rule_transitions(spark, root), rows).select(
-        *PIXEL_KEY, "lat", "lon", "center_id", "distance")
+    from urbangrid.operators.spatial import nearest_weighted
+    centres = _window_centre_rows(spark, root).select(
+        F.col("center_id").alias("id"), "lat", "lon", F.lit(0.0).alias("w"))
+    tagged = nearest_weighted(I.rule_transitions(spark, root), centres, PIXEL_KEY)
+    return tagged.select(*PIXEL_KEY, "lat", "lon", F.col("best_id").alias("center_id"),
+                         F.col("best_value").alias("distance"))
 
 
 def cluster_impact_standin(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Part of every stored output's folder name; a change of stored layout or
+# semantics moves outputs to new folders instead of reusing stale ones.
+STORE_VERSION = "2"
 
 
 def build_session(master: str | None = None, app_name: str = "urbangrid",
@@ -66,5 +69,5 @@ def workspace(spark: SparkSession, source_root: str, *parts: str) -> str:
     Outputs of different inputs never collide: the folder name carries a digest
     of the input location.
     """
-    digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{STORE_VERSION}:{source_root.rstrip('/')}".encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "urbangrid", digest, *parts])
