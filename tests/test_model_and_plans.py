@@ -70,3 +70,10 @@ def test_scan_prunes_columns(spark, root):
     plan = _plan(jobs.urban_class_shares(spark, root))
     assert "ReadSchema: struct<tile_id:bigint,transform:struct" in plan
     assert "file_path" not in plan
+
+
+def test_densest_forecast_counts_each_cell_once(spark, root):
+    out = jobs.sprawl_forecast_densest_2030(spark, root)
+    total = out.count()
+    assert total == out.select("tile_id", "px_row", "px_col").distinct().count()
+    assert total <= 5000

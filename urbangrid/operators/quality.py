@@ -124,3 +124,26 @@ def matching_windows(tiles: DataFrame, pattern: str = "*.tif",
     """Windows whose file name (last path segment) matches ``pattern``."""
     name = F.regexp_extract(F.col("file_path"), "([^/]*)$", 1)
     return tiles.filter(name.rlike(glob_regex(pattern))).select(*columns)
+
+
+# Spellings of the study area's coordinate system seen in window metadata.
+WGS84_SPELLINGS = ("EPSG:4326", "WGS 84", "WGS84", "WGS_1984")
+
+
+def window_metadata_audit(tiles: DataFrame, on_time_days: int = 14) -> DataFrame:
+    """Per window: canonical CRS, respelled or unknown CRS, missing no-data, arrival lag.
+
+    ``lag_days`` counts whole days after the first window's arrival date;
+    ``late`` marks windows landing more than ``on_time_days`` after it.
+    """
+    stored = F.col("crs")
+    plain = F.upper(F.trim(stored))
+    canonical = F.when(plain.isin(*WGS84_SPELLINGS), F.lit("EPSG:4326")).otherwise(plain)
+    first_day = tiles.agg(F.min(F.to_date("ingested_at")).alias("d")).first()["d"]
+    lag = F.datediff(F.to_date("ingested_at"), F.lit(first_day))
+    return tiles.select(
+        "tile_id", "file_path", stored.alias("crs_stored"), canonical.alias("crs"),
+        (stored != canonical).alias("crs_respelled"),
+        (canonical != F.lit("EPSG:4326")).alias("crs_unknown"),
+        F.col("nodata").isNull().alias("nodata_missing"),
+        lag.alias("lag_days"), (lag > on_time_days).alias("late"))

@@ -411,7 +411,57 @@ UNION ALL
 SELECT 'centre', 3, NULL, NULL, NULL, center_id, center_lat, center_lon, NULL,
        'Center ' || center_id FROM ({CLUSTER_CENTRE_JOIN_SQL})"""
 
+# Stored columns of the raw tables with their Spark type names, in stored order.
+PROFILED_COLUMNS = [
+    ("raster_pixels", "tile_id", "bigint"), ("raster_pixels", "px_row", "int"),
+    ("raster_pixels", "px_col", "int"), ("raster_pixels", "value", "float"),
+    ("raster_tiles", "tile_id", "bigint"), ("raster_tiles", "file_path", "string"),
+    ("raster_tiles", "width", "int"), ("raster_tiles", "height", "int"),
+    ("raster_tiles", "transform",
+     "struct<a:double,b:double,c:double,d:double,e:double,f:double>"),
+    ("raster_tiles", "nodata", "double"), ("raster_tiles", "dtype", "string"),
+    ("raster_tiles", "crs", "string"), ("raster_tiles", "ingested_at", "timestamp"),
+    ("census_units", "admin3_name_en", "string"), ("census_units", "admin3_pcode", "string"),
+    ("census_units", "admin2_name_en", "string"), ("census_units", "admin2_pcode", "string"),
+    ("census_units", "admin1_name_en", "string"), ("census_units", "admin1_pcode", "string"),
+    ("census_units", "admin0_name_en", "string"), ("census_units", "admin0_pcode", "string"),
+    ("census_units", "total_pop", "string"),
+]
+
+
+def _profile_row(table: str, column: str, kind: str) -> str:
+    nan = (f"count(*) FILTER (WHERE isnan({column}))" if kind in ("float", "double")
+           else "NULL::BIGINT")
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS column_type,"
+            f" count(*) AS row_count, count(*) FILTER (WHERE {column} IS NULL) AS null_count,"
+            f" {nan} AS nan_count FROM {table}")
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(_profile_row(*c) for c in PROFILED_COLUMNS)
+
+CENSUS_INGEST_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, 'string' AS column_type, {i}::INT AS position,"
+    f" (SELECT count(*) FROM census_units) AS row_count,"
+    f" (SELECT count(*) FROM raster_tiles WHERE lower(file_path) LIKE '%.tif') AS raster_files"
+    for i, (t, c, _) in enumerate([x for x in PROFILED_COLUMNS if x[0] == "census_units"],
+                                  start=1))
+
+WINDOW_METADATA_AUDIT_SQL = """
+WITH t AS (
+  SELECT *, CASE WHEN upper(trim(crs)) IN ('EPSG:4326', 'WGS 84', 'WGS84', 'WGS_1984')
+                 THEN 'EPSG:4326' ELSE upper(trim(crs)) END AS canonical,
+         date_diff('day', (SELECT min(CAST(ingested_at AS DATE)) FROM raster_tiles),
+                   CAST(ingested_at AS DATE)) AS lag
+  FROM raster_tiles)
+SELECT tile_id, file_path, crs AS crs_stored, canonical AS crs, crs <> canonical AS crs_respelled,
+       canonical <> 'EPSG:4326' AS crs_unknown, nodata IS NULL AS nodata_missing,
+       lag::INT AS lag_days, lag > 14 AS late
+FROM t"""
+
 EXPECTED = {
+    "table_profile": TABLE_PROFILE_SQL,
+    "census_ingest_profile": CENSUS_INGEST_PROFILE_SQL,
+    "window_metadata_audit": WINDOW_METADATA_AUDIT_SQL,
     "populated_pixels": POPULATED_PIXELS_SQL,
     "pixel_coordinates": PIXEL_COORDINATES_SQL,
     "bbox_clip_cells": BBOX_CLIP_CELLS_SQL,

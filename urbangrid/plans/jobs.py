@@ -146,6 +146,11 @@ def raster_file_discovery(spark: SparkSession, root: str, pattern: str = "*.tif"
     return found
 
 
+def window_metadata_audit(spark: SparkSession, root: str, on_time_days: int = 14) -> DataFrame:
+    """Windows' coordinate-system spelling, missing no-data and arrival lag."""
+    return Q.window_metadata_audit(I.tiles(spark, root), on_time_days)
+
+
 def _census_files(spark: SparkSession, root: str, pattern: str = "census*.parquet") -> DataFrame:
     return read_matching(spark, root, pattern, "parquet", recursive=False)
 
@@ -507,6 +512,18 @@ def _sprawl_2030(spark: SparkSession, root: str, cap: int = 5000, seed: int = 77
     return FC.top_up(model_rows, candidates, cap, seed)
 
 
+def sprawl_forecast_densest_2030(spark: SparkSession, root: str, cap: int = 5000) -> DataFrame:
+    """Model transitions first, then the densest rural cells not among them, to ``cap``.
+
+    The densest cells replace the random draw as filler, so the top-up favours
+    the places most likely to urbanise next; each cell appears at most once.
+    """
+    grown = I.grown(spark, root)
+    scored = ML.score_cells(saved_model(spark, root), grown)
+    model_rows = FC.urban_transitions(scored).select(*FC.SPRAWL_COLUMNS)
+    return FC.densest_top_up(model_rows, grown, cap)
+
+
 def sprawl_forecast_2030(spark: SparkSession, root: str) -> DataFrame:
     """Rural cells the saved model turns urban by 2030, topped up with filler."""
     path = workspace(spark, root, "sprawl_2030")
