@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def canonical_layout(df: DataFrame, order: Sequence[str], rows_per_partition: int = 2_000_000,
+def canonical_layout(df: DataFrame, order: Sequence[str], rows_per_partition: int = 128_000,
                      max_partitions: int = 8192, rows: int | None = None) -> DataFrame:
     """Hash-partition on ``order`` and sort inside each partition.
 

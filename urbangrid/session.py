@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Part of every stored output's folder name; a change of stored layout or
 # semantics moves outputs to new folders instead of reusing stale ones.
-STORE_VERSION = "2"
+STORE_VERSION = "3"
 
 
 def build_session(master: str | None = None, app_name: str = "urbangrid",
