@@ -18,6 +18,8 @@ from urbangrid.operators.sampling import random_first_n
 from urbangrid.operators.selection import first_n, global_row_number
 
 SPRAWL_COLUMNS = ["tile_id", "px_row", "px_col", "lat", "lon", "future_population"]
+# Largest cap whose candidate keys are broadcast for the overlap test.
+BROADCAST_CAP = 1_000_000
 
 
 def threshold_prediction(df: DataFrame, threshold: float = 50.0,
@@ -81,9 +83,13 @@ def densest_top_up(primary: DataFrame, grown: DataFrame, cap: int = 5000) -> Dat
         kept = first_n(primary, cap, ["_neg", *PIXEL_KEY]).drop("_neg")
         return kept.withColumn("source", F.lit("model"))
     dense = densest_rural(grown, cap).select(*SPRAWL_COLUMNS, "rank")
-    overlap = primary.select(*PIXEL_KEY).join(F.broadcast(dense.select(*PIXEL_KEY)), PIXEL_KEY,
+
+    def small(df):
+        return F.broadcast(df) if cap <= BROADCAST_CAP else df
+
+    overlap = primary.select(*PIXEL_KEY).join(small(dense.select(*PIXEL_KEY)), PIXEL_KEY,
                                               "left_semi")
-    fresh = dense.join(F.broadcast(overlap), PIXEL_KEY, "left_anti")
+    fresh = dense.join(small(overlap), PIXEL_KEY, "left_anti")
     extra = fresh.filter(F.col("rank") <= F.lit(cap)).withColumn("_neg", F.col("rank"))
     extra = first_n(extra, cap - model_rows, ["_neg", *PIXEL_KEY]).drop("_neg", "rank")
     return (primary.drop("_neg").withColumn("source", F.lit("model"))
