@@ -77,3 +77,16 @@ def test_densest_forecast_counts_each_cell_once(spark, root):
     total = out.count()
     assert total == out.select("tile_id", "px_row", "px_col").distinct().count()
     assert total <= 5000
+
+
+@pytest.mark.parametrize("name", [
+    "populated_pixels", "bbox_clip_cells", "standardized_cells", "grid_id_cells",
+    "compound_growth_2030", "grid_block_population", "tile_quality_report",
+    "census_admin_rollup", "census_projection_report", "urban_transitions_standin",
+    "peri_urban_band_standin", "population_timeline", "urbanization_trend",
+    "cluster_impact_standin", "confusion_counts_standin", "window_metadata_audit"])
+def test_job_plans_stay_in_the_jvm(spark, root, name):
+    plan = _plan(getattr(jobs, name)(spark, root))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    if "raster_pixels" in plan and "raster_pixels.parquet" in plan:
+        assert "PushedFilters" in plan
