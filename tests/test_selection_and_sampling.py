@@ -111,3 +111,14 @@ def test_densest_top_up_counts_each_cell_once(spark):
     assert len(keys) == len(set(keys)) == 8
     assert keys[:5] == [19, 18, 17, 16, 15] or sorted(keys[:5]) == [15, 16, 17, 18, 19]
     assert sorted(keys[5:]) == [12, 13, 14]
+
+
+def test_first_n_on_adjacent_doubles(spark):
+    import math as m
+    base = 1.0
+    values = [base, m.nextafter(base, 2.0), m.nextafter(m.nextafter(base, 2.0), 2.0)]
+    rows = [(i, values[i % 3]) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    got = first_n(df, 150, ["v", "k"], final_rows=10, buckets=4)
+    want = sorted(rows, key=lambda r: (r[1], r[0]))[:150]
+    assert sorted(tuple(r) for r in got.select("k", "v").collect()) == sorted(want)

@@ -24,9 +24,12 @@ CENTRE_SCHEMA = "center_id int, lat double, lon double"
 
 def fit_centres(points: DataFrame, k: int = 15, seed: int = 42, max_iter: int = 20,
                 tol: float = 1e-4, lat: str = "lat", lon: str = "lon",
-                order: Sequence[str] | None = None) -> list[tuple[float, float]]:
+                order: Sequence[str] | None = None,
+                materialized: bool = False) -> list[tuple[float, float]]:
     """Fit k-means once; return centres sorted by (lat, lon). Empty input gives []."""
-    pts = materialize(points.select(lat, lon, *[c for c in (order or []) if c not in (lat, lon)]))
+    pts = points.select(lat, lon, *[c for c in (order or []) if c not in (lat, lon)])
+    if not materialized:
+        pts = materialize(pts)
     if pts.isEmpty():
         return []
     laid = canonical_layout(pts, [lat, lon, *[c for c in (order or []) if c not in (lat, lon)]])

@@ -62,7 +62,7 @@ def top_up(primary: DataFrame, filler: DataFrame, cap: int = 5000, seed: int = 7
     filler = filler.select(*SPRAWL_COLUMNS)
     model_rows = primary.count()
     if model_rows >= cap:
-        kept = random_first_n(primary, cap, seed, "sprawl_cut")
+        kept = random_first_n(primary, cap, seed, "sprawl_cut", materialized=True)
         return kept.withColumn("source", F.lit("model"))
     extra = random_first_n(filler, cap - model_rows, seed, "random_filler")
     return (primary.withColumn("source", F.lit("model"))
@@ -80,7 +80,7 @@ def densest_top_up(primary: DataFrame, grown: DataFrame, cap: int = 5000) -> Dat
                           .withColumn("_neg", -F.col("future_population")))
     model_rows = primary.count()
     if model_rows >= cap:
-        kept = first_n(primary, cap, ["_neg", *PIXEL_KEY]).drop("_neg")
+        kept = first_n(primary, cap, ["_neg", *PIXEL_KEY], materialized=True).drop("_neg")
         return kept.withColumn("source", F.lit("model"))
     dense = densest_rural(grown, cap).select(*SPRAWL_COLUMNS, "rank")
 

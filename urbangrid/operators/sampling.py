@@ -20,10 +20,10 @@ _DRAW = "_draw"
 
 
 def random_first_n(df: DataFrame, n: int, seed: int, tag: str,
-                   key: Sequence[str] = tuple(PIXEL_KEY)) -> DataFrame:
+                   key: Sequence[str] = tuple(PIXEL_KEY), materialized: bool = False) -> DataFrame:
     """``min(n, rows)`` distinct rows, each n-subset equally likely."""
     drawn = df.withColumn(_DRAW, uniform_draw(tag, seed, *key))
-    return first_n(drawn, n, [_DRAW, *key]).drop(_DRAW)
+    return first_n(drawn, n, [_DRAW, *key], materialized=materialized).drop(_DRAW)
 
 
 def capped_sample(df: DataFrame, n: int = 3_000_000, seed: int = 42,

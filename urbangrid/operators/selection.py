@@ -30,17 +30,19 @@ def _lex_le(cols: Sequence[str], values: Sequence) -> Column:
 
 
 def first_n(df: DataFrame, n: int, order: Sequence[str], *, final_rows: int = 50_000,
-            buckets: int = 16_384) -> DataFrame:
+            buckets: int = 16_384, materialized: bool = False) -> DataFrame:
     """The ``n`` rows of ``df`` that come first in ascending ``order``.
 
     ``order`` must identify rows (end it with a unique key) and hold no nulls.
     For descending order, pass a negated column. Returns all rows when there
     are at most ``n``. The result does not depend on how ``df`` is partitioned.
+    The input is checkpointed once unless ``materialized`` says it already is.
     """
     cols = list(order)
     if n <= 0:
         return df.limit(0)
-    df = materialize(df)
+    if not materialized:
+        df = materialize(df)
     first = df.agg(F.count(F.lit(1)).alias("rows"), F.min(cols[0]).alias("lo"),
                    F.max(cols[0]).alias("hi")).first()
     if first["rows"] <= n:
@@ -61,8 +63,12 @@ def first_n(df: DataFrame, n: int, order: Sequence[str], *, final_rows: int = 50
             lo, hi = nxt["lo"], nxt["hi"]
             continue
         width = (float(hi) - float(lo)) / buckets
-        bucket = F.least(F.floor((F.col(name) - F.lit(float(lo))) / F.lit(width)).cast("long"),
-                         F.lit(buckets - 1).cast("long"))
+        if width > 0.0 and width == width:
+            bucket = F.least(F.floor((F.col(name) - F.lit(float(lo))) / F.lit(width))
+                             .cast("long"), F.lit(buckets - 1).cast("long"))
+        else:
+            # The range is too narrow to divide; split the lowest value off.
+            bucket = F.when(F.col(name) == F.lit(lo), F.lit(0)).otherwise(F.lit(1)).cast("long")
         hist = sorted(df.filter(boundary).groupBy(bucket.alias("b"))
                       .agg(F.count(F.lit(1)).alias("c"), F.min(name).alias("lo"),
                            F.max(name).alias("hi")).collect(), key=lambda r: r["b"])

@@ -402,8 +402,10 @@ def map_layers_standin(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- k-means centres
 
 def _centres(points: DataFrame, k: int = 15, seed: int = 42, max_iter: int = 20,
-             tol: float = 1e-4, order=None) -> list[tuple[int, float, float]]:
-    fitted = K.fit_centres(points, k, seed, max_iter, tol, order=order)
+             tol: float = 1e-4, order=None, materialized: bool = False
+             ) -> list[tuple[int, float, float]]:
+    fitted = K.fit_centres(points, k, seed, max_iter, tol, order=order,
+                           materialized=materialized)
     return [(i + 1, lat, lon) for i, (lat, lon) in enumerate(fitted)]
 
 
@@ -415,7 +417,7 @@ def kmeans_growth_centres(spark: SparkSession, root: str, k: int = 15,
                           seed: int = 42) -> DataFrame:
     """Up to ``k`` growth centres of the transition cells, with member counts."""
     points = materialize(I.rule_transitions(spark, root))
-    centres = _centres(points, k, seed, order=PIXEL_KEY)
+    centres = _centres(points, k, seed, order=PIXEL_KEY, materialized=True)
     members = K.assign_centres(points, centres).groupBy("center_id").agg(
         F.count(F.lit(1)).alias("members"))
     table = _centre_frame(spark, centres).select(
