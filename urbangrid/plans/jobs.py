@@ -23,6 +23,7 @@ from urbangrid.operators import quality as Q
 from urbangrid.operators import reports as R
 from urbangrid.operators import risk as RK
 from urbangrid.operators import sampling as S
+from urbangrid.operators.spatial import nearest_weighted
 from urbangrid.operators.cells import PIXEL_KEY
 from urbangrid.operators.layout import canonical_layout, materialize
 from urbangrid.plans import inputs as I
@@ -87,11 +88,13 @@ def grid_id_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def urban_labels(spark: SparkSession, root: str, threshold: float = 50.0) -> DataFrame:
+    """Clean cells keyed by their 1 km block."""
     return C.label_urban(I.clean(spark, root), threshold).select(*PIXEL_KEY, "population",
                                                                  "is_urban")
 
 
 def density_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Clean cells labelled urban above the population threshold."""
     return C.add_density_score(I.clean(spark, root)).select(*PIXEL_KEY, "density_score")
 
 
@@ -108,10 +111,12 @@ def feature_cells_build(spark: SparkSession, root: str) -> DataFrame:
 
 def compound_growth_2030(spark: SparkSession, root: str, rate: float = 0.024,
                          base_year: int = 2020, target_year: int = 2030) -> DataFrame:
+    """Clean cells with the log density score."""
     return I.grown(spark, root, rate, base_year, target_year).select(*GROWN)
 
 
 def flat_growth_scenario(spark: SparkSession, root: str, factor: float = 1.5) -> DataFrame:
+    """Feature cells grown to the target year at one compound rate."""
     return G.flat_growth(I.features(spark, root), factor).select(*GROWN)
 
 
@@ -123,16 +128,19 @@ def grid_block_population(spark: SparkSession, root: str) -> DataFrame:
 
 
 def urban_class_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Feature cells grown by one flat factor."""
     return C.shares(I.features(spark, root))
 
 
 # ---------------------------------------------------------------- quality
 
 def tile_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Total, urban and rural feature cells with their shares."""
     return Q.tile_quality(I.pixels(spark, root), I.tiles(spark, root))
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per-window counts of rows, repeats, missing, no-data, populated and outside pixels."""
     return Q.table_profile({"raster_pixels": I.pixels(spark, root),
                             "raster_tiles": I.tiles(spark, root),
                             "census_units": I.census(spark, root)})
@@ -152,6 +160,7 @@ def window_metadata_audit(spark: SparkSession, root: str, on_time_days: int = 14
 
 
 def _census_files(spark: SparkSession, root: str, pattern: str = "census*.parquet") -> DataFrame:
+    """Row count and per-column type, nulls and NaNs of the three raw tables."""
     return read_matching(spark, root, pattern, "parquet", recursive=False)
 
 
@@ -169,23 +178,28 @@ def census_ingest_profile(spark: SparkSession, root: str,
 # ---------------------------------------------------------------- census
 
 def census_header_trim(spark: SparkSession, root: str) -> DataFrame:
+    """The census sheet with outer white space stripped from column names."""
     return CE.trim_headers(I.census(spark, root))
 
 
 def census_counts_parsed(spark: SparkSession, root: str) -> DataFrame:
+    """The census sheet with printed totals parsed to whole numbers."""
     return CE.parse_counts(CE.trim_headers(I.census(spark, root)))
 
 
 def census_sex_split(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed census rows with male and female population."""
     return CE.sex_split(census_counts_parsed(spark, root)).select(
         "admin3_pcode", "total_pop", CE.MALE, CE.FEMALE)
 
 
 def census_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Country sums of total, male and female population."""
     return CE.census_totals(CE.sex_split(census_counts_parsed(spark, root)))
 
 
 def census_admin_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Units, population and five-year projection per district, province and country."""
     return CE.admin_rollup(census_counts_parsed(spark, root))
 
 
@@ -208,24 +222,29 @@ def census_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def rural_filler_candidates(spark: SparkSession, root: str,
                             min_population: float = 2.0) -> DataFrame:
+    """Rural cells with more than two people in the base year."""
     return FC.rural_candidates(I.grown(spark, root), min_population).select(*FC.SPRAWL_COLUMNS)
 
 
 def random_rural_filler(spark: SparkSession, root: str, n: int = 5000,
                         seed: int = 777) -> DataFrame:
+    """A seeded uniform draw of up to ``n`` filler cells."""
     return FC.random_filler(rural_filler_candidates(spark, root), n, seed)
 
 
 def densest_rural_cells(spark: SparkSession, root: str, n: int = 5000) -> DataFrame:
+    """The ``n`` most populous rural cells, ranked."""
     return FC.densest_rural(I.grown(spark, root), n).select(
         *PIXEL_KEY, "lat", "lon", "population", "future_population", "rank")
 
 
 def urban_transitions_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Rural cells the threshold rule turns urban by 2030."""
     return I.rule_transitions(spark, root)
 
 
 def threshold_transitions_by_tile(spark: SparkSession, root: str) -> DataFrame:
+    """Windows ranked by their count of rule-based transitions."""
     return FC.transitions_by_tile(I.rule_scored(spark, root))
 
 
@@ -241,71 +260,86 @@ def _band(df: DataFrame, low: float = 0.40, high: float = 0.70) -> DataFrame:
 
 
 def peri_urban_band_standin(spark: SparkSession, root: str, factor: float = 1.5) -> DataFrame:
+    """Rural cells whose rule-based probability after 1.5x growth is in the band."""
     grown = G.flat_growth(I.features(spark, root), factor)
     return _band(_rule_probability(grown)).select(*FC.SPRAWL_COLUMNS, "urban_probability")
 
 
 def sprawl_top_up_standin(spark: SparkSession, root: str, cap: int = 5000) -> DataFrame:
+    """Rule transitions topped up with random rural filler to the cap."""
     return FC.top_up(I.rule_transitions(spark, root), rural_filler_candidates(spark, root), cap)
 
 
 def sprawl_densest_top_up_standin(spark: SparkSession, root: str, cap: int = 5000) -> DataFrame:
+    """Rule transitions topped up with the densest rural cells to the cap."""
     return FC.densest_top_up(I.rule_transitions(spark, root), I.grown(spark, root), cap)
 
 
 def sprawl_source_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and future population per sprawl source."""
     return FC.source_summary(sprawl_densest_top_up_standin(spark, root))
 
 
 # ---------------------------------------------------------------- samples, curves
 
 def train_test_assignment(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Each feature cell's seeded train or test split."""
     return S.assign_split(I.features(spark, root), seed=seed).select(*PIXEL_KEY, "split")
 
 
 def bernoulli_cell_sample(spark: SparkSession, root: str, fraction: float = 0.05,
                           seed: int = 42) -> DataFrame:
+    """A seeded 5% Bernoulli sample of feature cells."""
     return S.bernoulli_sample(I.features(spark, root), fraction, seed).select(
         *PIXEL_KEY, "density_score")
 
 
 def density_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian kernel density curve of all density scores."""
     return R.density_curve(I.features(spark, root).select("density_score"))
 
 
 def density_curve_sampled(spark: SparkSession, root: str) -> DataFrame:
+    """Density curve of the 5% cell sample."""
     return R.density_curve(bernoulli_cell_sample(spark, root).select("density_score"))
 
 
 def population_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Population in millions per year, back-cast and projected."""
     return R.population_timeline(I.clean(spark, root))
 
 
 def urbanization_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Urban and rural share of people per year."""
     return R.urbanization_trend(I.clean(spark, root))
 
 
 # ---------------------------------------------------------------- rule metrics
 
 def confusion_counts_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Cells per (label, rule prediction) pair."""
     return ML.confusion_counts(I.rule_scored(spark, root))
 
 
 def classification_accuracy_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Rule accuracy over all cells."""
     return ML.accuracy(confusion_counts_standin(spark, root))
 
 
 def holdout_accuracy_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Rule accuracy over the test split only."""
     scored = S.assign_split(I.rule_scored(spark, root)).filter(F.col("split") == "test")
     acc = ML.accuracy(ML.confusion_counts(scored))
     return acc.select(F.col("cells").alias("test_cells"), "correct", "accuracy")
 
 
 def weighted_f1_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Class-size weighted F1 of the rule over all cells."""
     return ML.weighted_f1(confusion_counts_standin(spark, root))
 
 
 def urban_recall_baseline_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Rule accuracy beside urban recall and the majority baseline."""
     return ML.recall_baseline(confusion_counts_standin(spark, root))
 
 
@@ -323,14 +357,9 @@ def year_kpis(spark: SparkSession, root: str, year: int = 2030) -> DataFrame:
 
 # ---------------------------------------------------------------- stand-in clusters
 
-def _window_centre_rows(spark: SparkSession, root: str) -> DataFrame:
-    return I.window_centres(spark, root)
-
-
 def nearest_centre_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Transition cells tagged with the nearest window-middle centre."""
-    from urbangrid.operators.spatial import nearest_weighted
-    centres = _window_centre_rows(spark, root).select(
+    centres = I.window_centres(spark, root).select(
         F.col("center_id").alias("id"), "lat", "lon", F.lit(0.0).alias("w"))
     tagged = nearest_weighted(I.rule_transitions(spark, root), centres, PIXEL_KEY)
     return tagged.select(*PIXEL_KEY, "lat", "lon", F.col("best_id").alias("center_id"),
@@ -338,29 +367,35 @@ def nearest_centre_assignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_impact_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Transition cells and their future population per window."""
     cells = I.rule_transitions(spark, root).withColumnRenamed("tile_id", "center_id")
     return RK.cluster_impact(cells)
 
 
 def cluster_centre_join(spark: SparkSession, root: str) -> DataFrame:
+    """Window impact rows with the window-middle centre position."""
     return RK.attach_centres(cluster_impact_standin(spark, root),
-                             _window_centre_rows(spark, root))
+                             I.window_centres(spark, root))
 
 
 def cluster_rank_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Window impact rows ranked by transition count."""
     return RK.rank_clusters(cluster_centre_join(spark, root))
 
 
 def risk_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked windows banded into risk tiers."""
     return RK.risk_tiers(cluster_rank_standin(spark, root)).select(
         "center_id", "risk_rank", "risk_tier")
 
 
 def top_cluster_labels(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    """The top ranked windows labelled with their centre position."""
     return RK.top_cluster_labels(RK.risk_tiers(cluster_rank_standin(spark, root)), n)
 
 
 def risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """Display columns of the ranked windows."""
     return RK.risk_report(cluster_rank_standin(spark, root))
 
 
@@ -379,11 +414,13 @@ def centre_report_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silhouette_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Silhouette of the transition cells grouped by window."""
     cells = I.rule_transitions(spark, root).withColumn("center_id", F.col("tile_id"))
     return K.silhouette(cells)
 
 
 def model_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Graded rule accuracy, weighted F1 and window silhouette."""
     metrics = R.metric_rows(
         accuracy=classification_accuracy_standin(spark, root).select("accuracy"),
         weighted_f1=weighted_f1_standin(spark, root),
@@ -392,6 +429,7 @@ def model_grades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_layers_standin(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-based peri-urban, sprawl and centre layers as one point table."""
     return R.map_layers(peri_urban_band_standin(spark, root),
                         sprawl_densest_top_up_standin(spark, root),
                         cluster_centre_join(spark, root)).select(
@@ -474,11 +512,13 @@ def saved_model(spark: SparkSession, root: str):
 
 
 def cell_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Feature cells scored by the saved forest."""
     scored = ML.score_cells(saved_model(spark, root), I.features(spark, root))
     return scored.select(*PIXEL_KEY, "is_urban", "probability", "prediction")
 
 
 def urban_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Each scored cell's urban probability as a float."""
     return ML.urban_probability(cell_scoring(spark, root)).select(*PIXEL_KEY,
                                                                   "urban_probability")
 
@@ -556,10 +596,12 @@ def _stored_or_built(spark: SparkSession, root: str, name: str, job) -> DataFram
 
 
 def stored_sprawl(spark: SparkSession, root: str) -> DataFrame:
+    """The stored 2030 sprawl table, built first when missing."""
     return _stored_or_built(spark, root, "sprawl_2030", sprawl_forecast_2030)
 
 
 def stored_peri_urban(spark: SparkSession, root: str) -> DataFrame:
+    """The stored peri-urban table, built first when missing."""
     return _stored_or_built(spark, root, "peri_urban_2030", peri_urban_forecast_2030)
 
 
@@ -605,6 +647,7 @@ def growth_centre_risk_ranking(spark: SparkSession, root: str, k: int = 15,
 
 
 def stored_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The stored growth-centre ranking report, built first when missing."""
     path = workspace(spark, root, "reports", "risk_ranking_2030")
     try:
         ranking = read_report_csv(spark, path, "center_id int, center_lat double, "
