@@ -70,6 +70,7 @@ def test_band_bounds_in_float(spark):
 
 
 def test_parse_counts(spark):
+    # Made-up printed totals in the dirty forms a census sheet carries.
     df = spark.createDataFrame([(" 1,234 ",), (" - ",), ("",), (None,), ("3,000,000,000",),
                                 (" 12.7 ",), (" 12,345 (provisional) ",), (" 120 ",),
                                 ("\t7\n",), ("-5",), ("99999999999999999999",)], "total_pop string")

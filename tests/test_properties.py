@@ -20,6 +20,7 @@ def expected(text):
     return value if -(2 ** 63) <= value < 2 ** 63 else None
 
 
+# Made-up fragments of printed totals, joined at random into dirty count text.
 pieces = st.sampled_from([" ", "\t", "\n", "\u00a0", ",", "-", "+", ".", "7", "12", "0",
                           "3,000", "999999999999", "(provisional)", "x"])
 texts = st.one_of(st.none(), st.lists(pieces, max_size=8).map("".join))
