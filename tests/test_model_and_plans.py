@@ -90,3 +90,15 @@ def test_job_plans_stay_in_the_jvm(spark, root, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     if "raster_pixels" in plan and "raster_pixels.parquet" in plan:
         assert "PushedFilters" in plan
+
+
+def test_metrics_equal_mllib_evaluator(spark, root):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    scored = ML.score_cells(jobs.saved_model(spark, root), inputs.features(spark, root)) \
+        .withColumn("label", F.col("is_urban").cast("double"))
+    counts = ML.confusion_counts(scored)
+    ours_acc = ML.accuracy(counts).first()["accuracy"]
+    ours_f1 = ML.weighted_f1(counts).first()["weighted_f1"]
+    ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
+    assert abs(ours_acc - ev.setMetricName("accuracy").evaluate(scored)) < 1e-12
+    assert abs(ours_f1 - ev.setMetricName("f1").evaluate(scored)) < 1e-12

@@ -96,8 +96,8 @@ def test_top_up_counts(spark, model, filler, cap, want_model, want_total):
 
 def test_top_up_keeps_a_cell_from_both_inputs_twice(spark):
     same = _sprawl(spark, 1, 0)
-    out = FC.top_up(same, same, 10)
-    assert out.count() == 2
+    assert FC.top_up(same, same, 10).count() == 2
+    assert FC.top_up(same, same, 10, dedupe=True).count() == 1
 
 
 def test_densest_top_up_counts_each_cell_once(spark):

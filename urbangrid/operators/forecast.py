@@ -52,11 +52,13 @@ def densest_rural(grown: DataFrame, n: int = 5000) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(order).cast("int")).drop("_neg")
 
 
-def top_up(primary: DataFrame, filler: DataFrame, cap: int = 5000, seed: int = 777) -> DataFrame:
+def top_up(primary: DataFrame, filler: DataFrame, cap: int = 5000, seed: int = 777,
+           dedupe: bool = False) -> DataFrame:
     """Primary rows first, then filler rows, ``cap`` rows in all, tagged by ``source``.
 
-    A cell in both inputs may appear twice, once per source. When the primary
-    rows exceed the cap, a seeded uniform draw picks which survive.
+    A cell in both inputs may appear twice, once per source, unless ``dedupe``
+    drops filler cells already among the primary rows before the draw. When
+    the primary rows exceed the cap, a seeded uniform draw picks which survive.
     """
     primary = materialize(primary.select(*SPRAWL_COLUMNS))
     filler = filler.select(*SPRAWL_COLUMNS)
@@ -64,6 +66,8 @@ def top_up(primary: DataFrame, filler: DataFrame, cap: int = 5000, seed: int = 7
     if model_rows >= cap:
         kept = random_first_n(primary, cap, seed, "sprawl_cut", materialized=True)
         return kept.withColumn("source", F.lit("model"))
+    if dedupe:
+        filler = filler.join(primary.select(*PIXEL_KEY), PIXEL_KEY, "left_anti")
     extra = random_first_n(filler, cap - model_rows, seed, "random_filler")
     return (primary.withColumn("source", F.lit("model"))
             .unionByName(extra.withColumn("source", F.lit("filler"))))
