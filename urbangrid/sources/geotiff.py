@@ -160,11 +160,11 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def read_windows(spark: SparkSession, root: str, pattern: str = "*.tif") -> DataFrame:
-    """One row per file: size, transform, no-data and its chunk byte ranges."""
+    """One metadata row per file: size, transform, no-data, type, compression, byte order."""
     ship_with_tasks(__name__)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(root).select("path", "content"))
-    return files.mapInArrow(_headers, WINDOW_SCHEMA)
+    return files.mapInArrow(_headers, WINDOW_SCHEMA).drop("chunks")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
