@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbangrid.operators.layout import canonical_layout, materialize
+from urbangrid.operators.layout import broadcast_if_small, canonical_layout, materialize
 
 CENTRE_SCHEMA = "center_id int, lat double, lon double"
 
@@ -100,7 +100,7 @@ def silhouette(assigned: DataFrame, cluster: str = "center_id", lat: str = "lat"
     own = stats.select("_c", F.col("n").alias("own_n"), F.col("m_lat").alias("own_lat"),
                        F.col("m_lon").alias("own_lon"), spread.alias("own_w"))
     with_b = nearest_weighted(base, centres, ["_pid"], own="_c", inline_limit=inline_limit)
-    scored = with_b.join(own, "_c")
+    scored = with_b.join(broadcast_if_small(own, count), "_c")
     a = F.greatest((F.col("lat") - F.col("own_lat")) ** 2 + (F.col("lon") - F.col("own_lon")) ** 2
                    + F.col("own_w"), F.lit(0.0))
     b = F.greatest(F.col("best_value"), F.lit(0.0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def canonical_layout(df: DataFrame, order: Sequence[str], rows_per_partition: int = 128_000,
@@ -30,3 +31,16 @@ def materialize(df: DataFrame) -> DataFrame:
     loss of the executors that computed it.
     """
     return df.checkpoint(eager=True)
+
+
+# Most rows of a small side that may be broadcast (a few tens of MB of summaries).
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when its known row count is at most ``limit``.
+
+    Beyond the limit the join stays a shuffle join, where adaptive execution
+    splits skewed partitions; a broadcast of an unbounded table is never forced.
+    """
+    return F.broadcast(df) if rows <= limit else df

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from urbangrid.operators.layout import materialize
+from urbangrid.operators.layout import broadcast_if_small, materialize
 
 CENTRE_COLUMNS = ("id", "lat", "lon", "w")
 
@@ -78,7 +78,7 @@ def _gridded(points: DataFrame, centres: DataFrame, key: list[str], own: str | N
                                      for dx in (-1, 0, 1) for dy in (-1, 0, 1)]))
         near = (todo.select("*", shifts.alias("s"))
                 .withColumn("gx", gx + F.col("s.dx")).withColumn("gy", gy + F.col("s.dy"))
-                .drop("s").join(grid, ["gx", "gy"]))
+                .drop("s").join(broadcast_if_small(grid, ext["n"]), ["gx", "gy"]))
         if own:
             near = near.filter(F.col("c_id") != F.col(own))
         value = (F.col("lat") - F.col("c_lat")) ** 2 + (F.col("lon") - F.col("c_lon")) ** 2 \

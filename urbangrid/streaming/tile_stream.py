@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from urbangrid.operators.cells import CLEAN_COLUMNS, clean_cells
+from urbangrid.operators.layout import broadcast_if_small
 
 
 def start_clean_cell_stream(spark: SparkSession, landing: str, pixels: DataFrame, target: str,
@@ -34,7 +35,7 @@ def start_clean_cell_stream(spark: SparkSession, landing: str, pixels: DataFrame
         if not ids:
             return
         own_pixels = pixels.filter(F.col("tile_id").isin(ids))
-        cells = clean_cells(own_pixels, batch)
+        cells = clean_cells(own_pixels, broadcast_if_small(batch, len(ids)))
         cells.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = (windows.writeStream.foreachBatch(clean_batch)
