@@ -37,6 +37,9 @@ def build_session(master: str | None = None, app_name: str = "urbangrid",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Operators checkpoint the inputs of multi-pass work; let Spark remove
+        # those files once the checkpointed data is no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
