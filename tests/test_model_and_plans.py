@@ -102,3 +102,16 @@ def test_metrics_equal_mllib_evaluator(spark, root):
     ev = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction")
     assert abs(ours_acc - ev.setMetricName("accuracy").evaluate(scored)) < 1e-12
     assert abs(ours_f1 - ev.setMetricName("f1").evaluate(scored)) < 1e-12
+
+
+def test_refresh_resumes_after_a_stop(spark, root):
+    import uuid
+
+    from urbangrid.plans.refresh import STAGES, full_refresh_run
+    run_id = f"resume-{uuid.uuid4().hex[:8]}"
+    first = full_refresh_run(spark, root, run_id=run_id, stop_after="feature_cells")
+    assert sorted(r["stage"] for r in first.collect()) == ["clean_cells", "feature_cells"]
+    rest = {r["stage"]: r["status"] for r in
+            full_refresh_run(spark, root, run_id=run_id).collect()}
+    assert len(rest) == len(STAGES)
+    assert rest["clean_cells"] == "resumed" and rest["risk_map"] == "ran"

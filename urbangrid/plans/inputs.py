@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,32 @@ from urbangrid.operators import growth as G
 from urbangrid.sources.tables import read_table
 
 
+# Stored derived tables that jobs may read instead of recomputing them, keyed by
+# (input root, table). Only a running refresh registers its own fresh outputs.
+_STORED: dict[tuple[str, str], str] = {}
+
+
+@contextmanager
+def stored_inputs(root: str, **paths: str):
+    """Within the block, jobs on ``root`` read the given stored tables.
+
+    ``paths`` maps ``clean`` or ``features`` to the folder a stage has just
+    written, so later stages skip the pixel scan and de-duplication.
+    """
+    keys = [(root, name) for name in paths]
+    _STORED.update({(root, name): path for name, path in paths.items()})
+    try:
+        yield
+    finally:
+        for key in keys:
+            _STORED.pop(key, None)
+
+
+def _registered(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    path = _STORED.get((root, name))
+    return spark.read.parquet(path) if path else None
+
+
 def pixels(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raster_pixels")
 
@@ -26,10 +54,17 @@ def census(spark: SparkSession, root: str) -> DataFrame:
 
 def clean(spark: SparkSession, root: str) -> DataFrame:
     """Clean base-year cells computed from the raw tables."""
+    stored = _registered(spark, root, "clean")
+    if stored is not None:
+        return stored.select(*C.CLEAN_COLUMNS)
     return C.clean_cells(pixels(spark, root), tiles(spark, root))
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature cells: clean cells with block key, urban label and density score."""
+    stored = _registered(spark, root, "features")
+    if stored is not None:
+        return stored
     return C.feature_cells(clean(spark, root))
 
 
