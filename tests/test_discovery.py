@@ -29,3 +29,17 @@ def test_raster_discovery_matches_whole_names_and_fails_on_none(spark, data_dir)
     assert jobs.raster_file_discovery(spark, root, "pop_2020_r0??_c00?.tif").count() >= 1
     with pytest.raises(FileNotFoundError):
         jobs.raster_file_discovery(spark, root, "*.TIF")
+
+
+def test_census_csv_sheets_found_recursively_outside_tool_folders(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Made-up sheet with the padded header and printed totals of a census export.
+    sheet = '"admin3Pcode"," Total_pop "\n"U1"," 1,200 "\n"U2","800"\n'
+    import os
+    for sub in ("raw/census", "venv/lib", ".git/objects"):
+        os.makedirs(f"{folder}/{sub}")
+        with open(f"{folder}/{sub}/Admin2.csv", "w") as fh:
+            fh.write(sheet)
+    out = {r["metric"]: r["actual_2017"] for r in jobs.census_projection_report(
+        spark, folder, pattern="*Admin*.csv", fmt="csv", total="Total_pop").collect()}
+    assert out["total"] == 2000

@@ -28,6 +28,7 @@ from urbangrid.operators.cells import PIXEL_KEY
 from urbangrid.operators.layout import canonical_layout, materialize
 from urbangrid.plans import inputs as I
 from urbangrid.session import workspace
+from urbangrid.sources.census_csv import read_census_csv
 from urbangrid.sources.files import read_matching
 from urbangrid.sources.sinks import read_report_csv, write_report_csv, write_table
 
@@ -88,13 +89,13 @@ def grid_id_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def urban_labels(spark: SparkSession, root: str, threshold: float = 50.0) -> DataFrame:
-    """Clean cells keyed by their 1 km block."""
+    """Clean cells labelled urban above the population threshold."""
     return C.label_urban(I.clean(spark, root), threshold).select(*PIXEL_KEY, "population",
                                                                  "is_urban")
 
 
 def density_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Clean cells labelled urban above the population threshold."""
+    """Clean cells with the log density score."""
     return C.add_density_score(I.clean(spark, root)).select(*PIXEL_KEY, "density_score")
 
 
@@ -111,12 +112,12 @@ def feature_cells_build(spark: SparkSession, root: str) -> DataFrame:
 
 def compound_growth_2030(spark: SparkSession, root: str, rate: float = 0.024,
                          base_year: int = 2020, target_year: int = 2030) -> DataFrame:
-    """Clean cells with the log density score."""
+    """Feature cells grown to the target year at one compound rate."""
     return I.grown(spark, root, rate, base_year, target_year).select(*GROWN)
 
 
 def flat_growth_scenario(spark: SparkSession, root: str, factor: float = 1.5) -> DataFrame:
-    """Feature cells grown to the target year at one compound rate."""
+    """Feature cells grown by one flat factor."""
     return G.flat_growth(I.features(spark, root), factor).select(*GROWN)
 
 
@@ -128,19 +129,19 @@ def grid_block_population(spark: SparkSession, root: str) -> DataFrame:
 
 
 def urban_class_shares(spark: SparkSession, root: str) -> DataFrame:
-    """Feature cells grown by one flat factor."""
+    """Total, urban and rural feature cells with their shares."""
     return C.shares(I.features(spark, root))
 
 
 # ---------------------------------------------------------------- quality
 
 def tile_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Total, urban and rural feature cells with their shares."""
+    """Per-window counts of rows, repeats, missing, no-data, populated and outside pixels."""
     return Q.tile_quality(I.pixels(spark, root), I.tiles(spark, root))
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per-window counts of rows, repeats, missing, no-data, populated and outside pixels."""
+    """Row count and per-column type, nulls and NaNs of the three raw tables."""
     return Q.table_profile({"raster_pixels": I.pixels(spark, root),
                             "raster_tiles": I.tiles(spark, root),
                             "census_units": I.census(spark, root)})
@@ -159,15 +160,18 @@ def window_metadata_audit(spark: SparkSession, root: str, on_time_days: int = 14
     return Q.window_metadata_audit(I.tiles(spark, root), on_time_days)
 
 
-def _census_files(spark: SparkSession, root: str, pattern: str = "census*.parquet") -> DataFrame:
-    """Row count and per-column type, nulls and NaNs of the three raw tables."""
+def _census_files(spark: SparkSession, root: str, pattern: str = "census*.parquet",
+                  fmt: str = "parquet") -> DataFrame:
+    """Every census sheet below ``root`` matching ``pattern``, as Parquet or CSV."""
+    if fmt == "csv":
+        return read_census_csv(spark, root, pattern)
     return read_matching(spark, root, pattern, "parquet", recursive=False)
 
 
-def census_ingest_profile(spark: SparkSession, root: str,
-                          pattern: str = "census*.parquet") -> DataFrame:
+def census_ingest_profile(spark: SparkSession, root: str, pattern: str = "census*.parquet",
+                          fmt: str = "parquet") -> DataFrame:
     """Census schema and row count, with the number of staged raster files."""
-    census = _census_files(spark, root, pattern)
+    census = _census_files(spark, root, pattern, fmt)
     rasters = I.tiles(spark, root).filter(F.lower(F.col("file_path")).endswith(".tif"))
     n_raster = rasters.count()
     if n_raster == 0:
@@ -203,10 +207,17 @@ def census_admin_rollup(spark: SparkSession, root: str) -> DataFrame:
     return CE.admin_rollup(census_counts_parsed(spark, root))
 
 
-def census_projection_report(spark: SparkSession, root: str,
-                             pattern: str = "census*.parquet") -> DataFrame:
-    """Country total, male and female population now and five years on."""
-    sheet = CE.parse_counts(CE.trim_headers(_census_files(spark, root, pattern)))
+def census_projection_report(spark: SparkSession, root: str, pattern: str = "census*.parquet",
+                             fmt: str = "parquet", total: str = "total_pop") -> DataFrame:
+    """Country total, male and female population now and five years on.
+
+    With ``fmt="csv"`` the sheets are delimited text; their padded header
+    names are trimmed and ``total`` names the count column after trimming.
+    """
+    sheet = CE.trim_headers(_census_files(spark, root, pattern, fmt))
+    if total != "total_pop":
+        sheet = sheet.withColumnRenamed(total, "total_pop")
+    sheet = CE.parse_counts(sheet)
     return CE.project_totals(CE.census_totals(CE.sex_split(sheet)))
 
 

@@ -19,10 +19,15 @@ from urbangrid.sources.files import read_matching
 _NO_NULL_TEXT = "\u0000"
 
 
-def read_census_csv(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+# Tool folders that may sit beside the data and never hold census sheets.
+SKIPPED_FOLDERS = ("venv", ".git")
+
+
+def read_census_csv(spark: SparkSession, root: str, pattern: str = "*.csv",
+                    exclude=SKIPPED_FOLDERS) -> DataFrame:
     """Read every census file below ``root`` matching ``pattern``; fail when none does."""
     return read_matching(
-        spark, root, pattern, "csv", recursive=True,
+        spark, root, pattern, "csv", recursive=True, exclude=exclude,
         header="true", inferSchema="false", quote='"', escape='"',
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
         multiLine="true", mode="FAILFAST", nullValue=_NO_NULL_TEXT)

@@ -2,27 +2,42 @@
 
 Files are listed by Spark itself (the ``binaryFile`` source with only the
 ``path`` column selected reads no content), so discovery runs the same way on
-object stores and HDFS and every match is read, not only the first.
+object stores and HDFS and every match is read, not only the first. Folders
+named in ``exclude`` (for example tool folders such as ``venv`` or ``.git``)
+are skipped at any depth.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def _listing(spark: SparkSession, root: str, pattern: str, recursive: bool) -> DataFrame:
-    return (spark.read.format("binaryFile")
-            .option("pathGlobFilter", pattern)
-            .option("recursiveFileLookup", str(recursive).lower())
-            .load(root)
-            .select("path"))
+
+def _outside(path: Column, exclude: Sequence[str]) -> Column:
+    if not exclude:
+        return F.lit(True)
+    folders = "|".join(re.escape(e) for e in exclude)
+    return ~path.rlike(f"/({folders})/")
+
+
+def _listing(spark: SparkSession, root: str, pattern: str, recursive: bool,
+             exclude: Sequence[str]) -> DataFrame:
+    files = (spark.read.format("binaryFile")
+             .option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", str(recursive).lower())
+             .load(root)
+             .select("path"))
+    return files.filter(_outside(F.col("path"), exclude))
 
 
 def count_matching_files(spark: SparkSession, root: str, pattern: str,
-                         recursive: bool = True) -> int:
+                         recursive: bool = True, exclude: Sequence[str] = ()) -> int:
     """Number of files below ``root`` whose name matches the glob ``pattern``."""
     try:
-        return _listing(spark, root, pattern, recursive).count()
+        return _listing(spark, root, pattern, recursive, exclude).count()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return 0
@@ -30,17 +45,21 @@ def count_matching_files(spark: SparkSession, root: str, pattern: str,
 
 
 def read_matching(spark: SparkSession, root: str, pattern: str, fmt: str = "parquet",
-                  recursive: bool = True, **options: str) -> DataFrame:
+                  recursive: bool = True, exclude: Sequence[str] = (),
+                  **options: str) -> DataFrame:
     """Read every file below ``root`` whose name matches ``pattern``.
 
     Raises ``FileNotFoundError`` when nothing matches, instead of returning an
     empty table that would silently yield zero totals downstream.
     """
-    if count_matching_files(spark, root, pattern, recursive) == 0:
+    if count_matching_files(spark, root, pattern, recursive, exclude) == 0:
         raise FileNotFoundError(f"no file matching {pattern!r} below {root}")
     reader = (spark.read.format(fmt)
               .option("pathGlobFilter", pattern)
               .option("recursiveFileLookup", str(recursive).lower()))
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load(root)
+    table = reader.load(root)
+    if exclude:
+        table = table.filter(_outside(F.col("_metadata.file_path"), exclude))
+    return table
