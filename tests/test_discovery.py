@@ -43,3 +43,12 @@ def test_census_csv_sheets_found_recursively_outside_tool_folders(spark):
     out = {r["metric"]: r["actual_2017"] for r in jobs.census_projection_report(
         spark, folder, pattern="*Admin*.csv", fmt="csv", total="Total_pop").collect()}
     assert out["total"] == 2000
+
+
+def test_views_answer_sql(spark, data_dir):
+    from urbangrid.plans.views import register_views
+    root = f"{data_dir}/sf0.001"
+    names = register_views(spark, root)
+    assert "feature_cells" in names
+    urban = spark.sql("SELECT count(*) AS n FROM feature_cells WHERE is_urban = 1").first()["n"]
+    assert urban == jobs.urban_class_shares(spark, root).first()["urban_cells"]
