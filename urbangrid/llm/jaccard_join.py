@@ -230,3 +230,21 @@ def _open_groups(docs: DataFrame, meetings: DataFrame, groups: DataFrame, width:
         100 * overlap >= percent * F.size("tokens")).select("doc", *key)
     pairs = opened.join(members.withColumnRenamed("doc", "other"), key).select("doc", "other")
     return _linked(pairs, sets, percent)
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` whose id is the least of its component, with all columns.
+
+    Of rows that share such an id, one with the least hash stays. Rows without id stay.
+    """
+    found = similarity_components(docs, percent)
+    ids = materialize(found.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("n")))
+    extra = ids.where("doc_id <> component_id or n > 1").select("doc_id")
+    kept = docs.join(broadcast_if_small(extra, extra.count()), "doc_id", "left_anti")
+    repeated = ids.where("doc_id = component_id and n > 1").select("doc_id")
+    if not repeated.isEmpty():
+        rows = docs.join(repeated, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+        first = rows.groupBy("row.doc_id").agg(F.min_by("row", F.xxhash64("row")).alias("row"))
+        kept = kept.select(*docs.columns).union(first.select("row.*"))
+    return kept.select(*docs.columns)

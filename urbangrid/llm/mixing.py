@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +29,13 @@ TOKEN_BREAK = r"[ \t-\r]+|(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N} \t-\r])"
 
 
 def fit_domains(labelled: DataFrame, domains: Sequence[str], max_rows: int = 50_000,
-                features: int = 1 << 16) -> PipelineModel:
+                vocabulary: int = 1 << 15, least_rows: int = 10) -> PipelineModel:
     """A classifier of ``text`` into ``domains``, from rows with ``domain`` and ``text``.
 
     Rows with a null text or a domain outside the list are left out. Of more than
-    ``max_rows`` others, about as many are taken, picked by hash.
+    ``max_rows`` others, about as many are taken, picked by hash. The model looks at which
+    of the ``vocabulary`` most frequent tokens a text holds, if at least ``least_rows``
+    labelled rows hold them; rarer ones would only let it learn single texts by heart.
     """
     rows = labelled.where(F.col("domain").isin(*domains) & F.col("text").isNotNull())
     found = rows.count()
@@ -41,14 +43,13 @@ def fit_domains(labelled: DataFrame, domains: Sequence[str], max_rows: int = 50_
         raise ValueError("no labelled row has a text and one of the domains")
     picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * max_rows / found
     label = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    ready = _with_tokens(rows.where(picked)).withColumn("label", label.cast("double"))
-    steps = [HashingTF(inputCol="tokens", outputCol="counts", numFeatures=features, binary=True),
-             Normalizer(inputCol="counts", outputCol="features")]
-    for step in steps:
-        ready = step.transform(ready)
-    model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=60,
-                               standardization=False).fit(ready.select("label", "features"))
-    return PipelineModel([*steps, model])
+    ready = materialize(_with_tokens(rows.where(picked)).select(
+        label.cast("double").alias("label"), "tokens"))
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary,
+                              minDF=float(min(least_rows, found)), binary=True).fit(ready)
+    model = LogisticRegression(family="multinomial", regParam=2e-3, elasticNetParam=1.0,
+                               maxIter=50).fit(counter.transform(ready))
+    return PipelineModel([counter, model])
 
 
 def memberships(docs: DataFrame, model: PipelineModel, domains: Sequence[str]) -> DataFrame:
@@ -67,34 +68,34 @@ def _with_tokens(docs: DataFrame) -> DataFrame:
     return docs.withColumn("tokens", F.split(text, TOKEN_BREAK))
 
 
-def fit_rates(members: DataFrame, targets: Sequence[float], steps: int = 30,
-              tolerance: float = 1e-5) -> Column:
+def fit_rates(members: DataFrame, targets: Sequence[float], size: float = 1.0,
+              steps: int = 30, tolerance: float = 1e-5) -> Column:
     """The rate as an expression of ``share``, fitted on rows with ``n_tokens, share``.
 
-    ``targets`` are the domains' shares of the mixed tokens, whose total stays that of the
-    input. Each step adds a multiple of every domain's share to the rates and cuts them at
+    ``targets`` are the domains' shares of the mixed tokens, whose total is ``size`` times
+    that of the input. Each step adds a multiple of every domain's share to the rates and cuts them at
     zero, so a document's rate follows from its shares and the few step vectors. Errors
     are weighed by the inverse overlap of the domains among documents with a rate above
     zero; a step that does not reduce the largest error is halved. Fitting ends when that
     error is ``tolerance`` of all tokens, or after ``steps`` steps where the targets
     cannot all be met.
     """
-    size = len(targets)
-    share = [F.get("share", F.lit(k)) for k in range(size)]
+    domains = len(targets)
+    share = [F.get("share", F.lit(k)) for k in range(domains)]
     tokens = F.col("n_tokens")
     total = float(members.agg(F.sum(tokens)).first()[0] or 0)
-    wanted = total * np.array(targets, float) / sum(targets)
-    best, move, length = np.inf, np.zeros(size), 1.0
+    wanted = size * total * np.array(targets, float) / sum(targets)
+    best, move, length = np.inf, np.zeros(domains), 1.0
     rate = tried = F.lit(1.0)
     for _ in range(steps if total else 0):
         sums = members.select(tokens, "share", tried.alias("rate")).agg(
             *[F.sum(tokens * F.col("rate") * x) for x in share],
             *[F.sum(F.when(F.col("rate") > 0, tokens * a * b).otherwise(0.0))
               for a in share for b in share]).first()
-        missing = wanted - np.array(sums[:size], float)
+        missing = wanted - np.array(sums[:domains], float)
         if abs(missing).max() < best:
             best, rate, length = abs(missing).max(), tried, 1.0
-            move = np.linalg.pinv(np.array(sums[size:], float).reshape(size, size),
+            move = np.linalg.pinv(np.array(sums[domains:], float).reshape(domains, domains),
                                   rcond=1e-9) @ missing
         else:
             length /= 2
@@ -125,17 +126,19 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
-                  max_rows: int = 50_000, least: float = 0.0) -> DataFrame:
+                  max_rows: int = 50_000, size: float = 1.0, least: float = 0.0) -> DataFrame:
     """The rows of ``docs``, each as often as its rate says, with all their columns.
 
     A rate of 2.3 gives two copies, and a third for 3 of 10 documents, picked by the hash
-    of the text. ``least`` raises lower rates.
+    of the text. ``size`` is the wanted number of tokens in parts of the input's, and
+    ``least`` raises lower rates.
     """
     checkpoint_root(docs.sparkSession)
     domains = list(targets)
     model = fit_domains(labelled, domains, max_rows)
     members = memberships(docs, model, domains)
-    rate = fit_rates(materialize(members.select("n_tokens", "share")), list(targets.values()))
+    rate = fit_rates(materialize(members.select("n_tokens", "share")), list(targets.values()),
+                     size)
     draw = F.pmod(F.xxhash64("row.text"), F.lit(1_000_000)) / 1_000_000
     copies = F.floor(F.greatest(rate, F.lit(float(least))) + draw).cast("int")
     return members.select("row", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from urbangrid.llm.decontamination import benchmark_leaks
 from urbangrid.llm.jaccard_join import similarity_components
 from urbangrid.llm.mixing import mixing_rates
+from urbangrid.llm.passages import shared_passages
 from urbangrid.llm.quality import quality_report
 from urbangrid.llm.secrets import secret_report
 from urbangrid.llm.sharding import place_on_shards
@@ -79,3 +80,8 @@ def benchmark_items_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item, with the shared shingles."""
     return benchmark_leaks(read_table(spark, root, "documents"),
                            read_table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, exactly or nearly."""
+    return shared_passages(read_table(spark, root, "documents"))
