@@ -56,10 +56,12 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5,
         lambda batches: _profiles(batches, width, percent, counts.value),
         "doc_id long, n_shingles long, digest binary, rare array<long>"))
     filled = profiles.where("n_shingles > 0 and doc_id is not null")
-    classes = filled.groupBy("digest").agg(
-        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("size"),
-        F.first("rare").alias("rare"))
-    shared = materialize(_shared_tokens(classes))
+    equal = filled.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("n"))
+    copies = materialize(filled.select("doc_id", "digest").join(
+        equal.where("n > 1"), "digest").where("doc_id <> doc").select("doc_id", "digest", "doc"))
+    single = filled.join(broadcast_if_small(copies.select("doc_id", "digest"), copies.count()),
+                         ["doc_id", "digest"], "left_anti")
+    shared = materialize(_shared_tokens(single))
 
     other = F.col("leader")
     leaders = materialize(shared.where(_may_link(percent, other.size, other.place)).select(
@@ -69,8 +71,7 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5,
     meetings = materialize(_meetings(shared, groups, percent))
     more = _open_groups(docs, meetings, groups, width, percent)
 
-    copies = filled.select("doc_id", "digest").join(classes.select("digest", "doc"), "digest")
-    links = near.union(more).union(copies.where("doc_id <> doc").select("doc_id", "doc"))
+    links = near.union(more).union(copies.select("doc_id", "doc"))
     parts = connected_components(links.toDF("a", "b"))
     return profiles.select("doc_id", "n_shingles").join(
         parts, F.col("doc_id") == F.col("node"), "left").select(
@@ -141,9 +142,10 @@ def _profiles(batches, width: int, percent: int, counts: np.ndarray):
             ["doc_id", "n_shingles", "digest", "rare"])
 
 
-def _shared_tokens(classes: DataFrame) -> DataFrame:
-    """Rare tokens that several classes hold, each row with the token's least class."""
-    held = classes.select("doc", "size", F.posexplode("rare").alias("place", "token"))
+def _shared_tokens(single: DataFrame) -> DataFrame:
+    """Rare tokens that several documents hold, each row with the token's least document."""
+    held = single.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"),
+                         F.posexplode("rare").alias("place", "token"))
     leaders = held.groupBy("token").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "size", "place")).alias("leader")
     ).where("n > 1").drop("n")

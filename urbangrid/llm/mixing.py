@@ -48,7 +48,7 @@ def fit_domains(labelled: DataFrame, domains: Sequence[str], max_rows: int = 50_
     counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary,
                               minDF=float(min(least_rows, found)), binary=True).fit(ready)
     model = LogisticRegression(family="multinomial", regParam=2e-3, elasticNetParam=1.0,
-                               maxIter=50).fit(counter.transform(ready))
+                               maxIter=25).fit(counter.transform(ready))
     return PipelineModel([counter, model])
 
 
@@ -69,7 +69,7 @@ def _with_tokens(docs: DataFrame) -> DataFrame:
 
 
 def fit_rates(members: DataFrame, targets: Sequence[float], size: float = 1.0,
-              steps: int = 30, tolerance: float = 1e-5) -> Column:
+              steps: int = 12, tolerance: float = 1e-4) -> Column:
     """The rate as an expression of ``share``, fitted on rows with ``n_tokens, share``.
 
     ``targets`` are the domains' shares of the mixed tokens, whose total is ``size`` times
@@ -77,8 +77,8 @@ def fit_rates(members: DataFrame, targets: Sequence[float], size: float = 1.0,
     zero, so a document's rate follows from its shares and the few step vectors. Errors
     are weighed by the inverse overlap of the domains among documents with a rate above
     zero; a step that does not reduce the largest error is halved. Fitting ends when that
-    error is ``tolerance`` of all tokens, or after ``steps`` steps where the targets
-    cannot all be met.
+    error is ``tolerance`` of all tokens, or where the targets cannot all be met, when
+    short steps bring nothing or after ``steps`` steps.
     """
     domains = len(targets)
     share = [F.get("share", F.lit(k)) for k in range(domains)]
@@ -99,7 +99,7 @@ def fit_rates(members: DataFrame, targets: Sequence[float], size: float = 1.0,
                                   rcond=1e-9) @ missing
         else:
             length /= 2
-        if best <= tolerance * total:
+        if best <= tolerance * total or length < 0.1:
             break
         tried = F.greatest(F.lit(0.0), sum(
             (x * float(length * v) for x, v in zip(share, move)), rate))
