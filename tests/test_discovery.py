@@ -21,6 +21,16 @@ def test_read_matching_reads_every_match(spark):
     spark.createDataFrame([(9,)], "x int").write.parquet(f"{folder}/other.parquet")
     got = read_matching(spark, folder, "*.parquet", recursive=True)
     assert sorted(r["x"] for r in got.collect()) == [0, 1, 2, 9]
+    got = read_matching(spark, folder, "census*.parquet", recursive=False)
+    assert sorted(r["x"] for r in got.collect()) == [0, 1, 2]
+
+
+def test_census_sheet_stored_as_a_folder(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="run-")
+    sheet = spark.read.parquet(f"{data_dir}/sf0.001/census_units.parquet")
+    sheet.repartition(3).write.parquet(f"{folder}/census_units.parquet")
+    want = jobs.census_projection_report(spark, f"{data_dir}/sf0.001").collect()
+    assert jobs.census_projection_report(spark, folder).collect() == want
 
 
 def test_raster_discovery_matches_whole_names_and_fails_on_none(spark, data_dir):
@@ -39,7 +49,7 @@ def test_census_csv_sheets_found_recursively_outside_tool_folders(spark):
     for sub in ("raw/census", "venv/lib", ".git/objects"):
         os.makedirs(f"{folder}/{sub}")
         with open(f"{folder}/{sub}/Admin2.csv", "w") as fh:
-            fh.write(sheet)
+            fh.write(sheet if sub == "raw/census" else "x,y\n1,2\n")
     out = {r["metric"]: r["actual_2017"] for r in jobs.census_projection_report(
         spark, folder, pattern="*Admin*.csv", fmt="csv", total="Total_pop").collect()}
     assert out["total"] == 2000

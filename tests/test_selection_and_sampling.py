@@ -40,7 +40,7 @@ def test_first_n_does_not_depend_on_partitioning(spark):
 def test_global_row_number_in_ranges(spark):
     df = _cells(spark, 3000, ties=False)
     got = global_row_number(df, [F.desc("v"), "tile_id", "px_row", "px_col"], "rank",
-                            single_task_rows=500)
+                            range_rows=500)
     rows = got.select("rank", "v").collect()
     ranks = sorted(r["rank"] for r in rows)
     assert ranks == list(range(1, len(rows) + 1))

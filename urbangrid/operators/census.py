@@ -14,9 +14,6 @@ from urbangrid.functions.numbers import growth_factor, parse_whole_number
 
 MALE = "Total_male_population"
 FEMALE = "Total_female_population"
-CENSUS_COLUMNS = ["admin3_name_en", "admin3_pcode", "admin2_name_en", "admin2_pcode",
-                  "admin1_name_en", "admin1_pcode", "admin0_name_en", "admin0_pcode",
-                  "total_pop"]
 # Administrative levels of the roll-up and the code column that keys each.
 LEVELS = [("district", "admin2_pcode"), ("province", "admin1_pcode"),
           ("country", "admin0_pcode")]
@@ -36,20 +33,17 @@ def sex_split(df: DataFrame, male: float = 0.51, female: float = 0.49,
               total: str = "total_pop") -> DataFrame:
     """Male and female population as doubles.
 
-    With neither column present both come from the total by the ratios; with
-    one present the other is the total minus it; with both, nothing changes.
+    With neither column present both come from the total by the ratios; with one present
+    the other is the total minus it; with both, they are kept. Printed counts are parsed
+    like totals, and unreadable ones become null.
     """
-    has_m, has_f = MALE in df.columns, FEMALE in df.columns
     t = F.col(total).cast("double")
-    if not has_m and not has_f:
+    given = {c: (parse_whole_number(c) if dict(df.dtypes)[c] == "string" else F.col(c))
+             .cast("double") for c in (MALE, FEMALE) if c in df.columns}
+    if not given:
         return df.withColumns({MALE: t * F.lit(male), FEMALE: t * F.lit(female)})
-    if has_m and not has_f:
-        return df.withColumns({MALE: F.col(MALE).cast("double"),
-                               FEMALE: t - F.col(MALE).cast("double")})
-    if has_f and not has_m:
-        return df.withColumns({FEMALE: F.col(FEMALE).cast("double"),
-                               MALE: t - F.col(FEMALE).cast("double")})
-    return df.withColumns({MALE: F.col(MALE).cast("double"), FEMALE: F.col(FEMALE).cast("double")})
+    return df.withColumns({c: given[c] if c in given else t - next(iter(given.values()))
+                           for c in (MALE, FEMALE)})
 
 
 def census_totals(split: DataFrame, total: str = "total_pop") -> DataFrame:

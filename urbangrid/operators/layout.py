@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def canonical_layout(df: DataFrame, order: Sequence[str], rows_per_partition: int = 128_000,
-                     max_partitions: int = 8192, rows: int | None = None) -> DataFrame:
+                     rows: int | None = None) -> DataFrame:
     """Hash-partition on ``order`` and sort inside each partition.
 
     MLlib samples per partition (k-means initialisation, forest bootstrap and
@@ -18,7 +18,7 @@ def canonical_layout(df: DataFrame, order: Sequence[str], rows_per_partition: in
     whatever the input layout; the partition count follows the row count.
     """
     rows = df.count() if rows is None else rows
-    parts = max(1, min(max_partitions, -(-rows // rows_per_partition)))
+    parts = max(1, -(-rows // rows_per_partition))
     return df.repartition(parts, *order).sortWithinPartitions(*order)
 
 

@@ -61,13 +61,12 @@ def urbanization_trend(cells: DataFrame, years: Sequence[int] = YEARS, rate: flo
 
 
 def density_curve(values: DataFrame, column: str = "density_score", points: int = 200,
-                  cut: float = 3.0, reach: float = 12.0) -> DataFrame:
+                  cut: float = 3.0) -> DataFrame:
     """Gaussian kernel density estimate on an evenly spaced grid.
 
     Bandwidth ``h = stddev_samp * n ** (-1/5)``; the grid runs from
-    ``min - cut*h`` to ``max + cut*h``. Each value contributes only to grid
-    points within ``reach * h`` (beyond that its kernel is below 1e-31 of its
-    peak). Empty when fewer than two values or all are equal.
+    ``min - cut*h`` to ``max + cut*h``. Equal values are counted first, and every
+    value contributes to every grid point. Empty when fewer than two values or all are equal.
     """
     spark = values.sparkSession
     empty = spark.createDataFrame([], "point_index int, x double, density double")
@@ -80,14 +79,13 @@ def density_curve(values: DataFrame, column: str = "density_score", points: int
     h = sd * n ** (-0.2)
     x0, x1 = st["lo"] - cut * h, st["hi"] + cut * h
     step = (x1 - x0) / (points - 1)
-    v = F.col(column)
-    first = F.greatest(F.ceil((v - F.lit(reach * h) - F.lit(x0)) / F.lit(step)), F.lit(0))
-    last = F.least(F.floor((v + F.lit(reach * h) - F.lit(x0)) / F.lit(step)), F.lit(points - 1))
-    near = values.select(v.alias("v"), F.explode(F.sequence(first.cast("int"), last.cast("int")))
+    equal = values.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(
+        F.count("*").alias("times"))
+    every = equal.select("v", "times", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
                          .alias("point_index"))
     x = F.lit(x0) + F.col("point_index") * F.lit(step)
     kernel = F.exp(-0.5 * ((x - F.col("v")) / F.lit(h)) ** 2)
-    sums = near.groupBy("point_index").agg(F.sum(kernel).alias("k"))
+    sums = every.groupBy("point_index").agg(F.sum(F.col("times") * kernel).alias("k"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("point_index"))
     norm = F.lit(1.0 / (n * h * math.sqrt(2 * math.pi)))
     return (grid.join(sums, "point_index", "left")

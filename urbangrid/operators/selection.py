@@ -87,21 +87,17 @@ def first_n(df: DataFrame, n: int, order: Sequence[str], *, final_rows: int = 50
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",
-                      single_task_rows: int = 1_000_000) -> DataFrame:
+                      range_rows: int = 1_000_000) -> DataFrame:
     """Number rows 1..n in ``order`` (which must be a total order).
 
-    A window without ``partitionBy`` sorts every row in one task. That is fine
-    for bounded tables; above ``single_task_rows`` rows the table is range
-    partitioned instead, each range is numbered on its own, and the ranges'
-    sizes give the offsets. The ranged table is checkpointed so that both uses
-    see the same ranges.
+    The table is cut into ranges of about ``range_rows`` rows, each range is
+    numbered on its own, and the ranges' sizes give the offsets. The ranged
+    table is checkpointed so that both uses see the same ranges.
     """
     order = list(order)
     df = materialize(df)
     rows = df.count()
-    if rows <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    parts = -(-rows // single_task_rows)
+    parts = max(1, -(-rows // range_rows))
     ranged = (df.repartitionByRange(parts, *order)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))

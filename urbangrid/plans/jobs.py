@@ -29,7 +29,7 @@ from urbangrid.operators.layout import canonical_layout, materialize
 from urbangrid.plans import inputs as I
 from urbangrid.session import workspace
 from urbangrid.sources.census_csv import read_census_csv
-from urbangrid.sources.files import read_matching
+from urbangrid.sources.files import path_exists, read_matching
 from urbangrid.sources.sinks import read_report_csv, write_report_csv, write_table
 
 log = logging.getLogger("urbangrid")
@@ -492,13 +492,18 @@ def _stored(spark: SparkSession, path: str):
         raise
 
 
-def urban_classifier_training(spark: SparkSession, root: str, seed: int = 42,
-                              **forest) -> DataFrame:
-    """Fit the forest on an 80/20 split, save it, and report holdout metrics."""
+def _fit_classifier(spark: SparkSession, root: str, seed: int = 42, **forest):
+    """The forest fitted on the training part of an 80/20 split, and the split cells."""
     split = materialize(S.assign_split(I.features(spark, root), seed=seed).select(
         *PIXEL_KEY, "lat", "lon", "density_score", "is_urban", "split"))
     laid = materialize(canonical_layout(split, PIXEL_KEY))
-    model = ML.train_classifier(laid.filter(F.col("split") == "train"), seed=seed, **forest)
+    return ML.train_classifier(laid.filter(F.col("split") == "train"), seed=seed, **forest), laid
+
+
+def urban_classifier_training(spark: SparkSession, root: str, seed: int = 42,
+                              **forest) -> DataFrame:
+    """Fit the forest on an 80/20 split, save it, and report holdout metrics."""
+    model, laid = _fit_classifier(spark, root, seed, **forest)
     ML.save_model(model, workspace(spark, root, MODEL_DIR))
     scored = ML.score_cells(model, laid.filter(F.col("split") == "test"))
     metrics = ML.recall_baseline(ML.confusion_counts(scored))
@@ -515,11 +520,9 @@ def urban_classifier_training(spark: SparkSession, root: str, seed: int = 42,
 def saved_model(spark: SparkSession, root: str):
     """The saved forest, trained first when none is stored for ``root``."""
     path = workspace(spark, root, MODEL_DIR)
-    try:
-        return ML.load_model(path)
-    except Exception:
+    if not path_exists(spark, path):
         urban_classifier_training(spark, root)
-        return ML.load_model(path)
+    return ML.load_model(path)
 
 
 def cell_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -540,7 +543,7 @@ def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     Both models score the same rows in one plan (the first model's outputs are
     renamed before the second runs), so no join is needed to compare them.
     """
-    model = saved_model(spark, root)
+    model, _ = _fit_classifier(spark, root)
     copy_path = workspace(spark, root, MODEL_DIR + "_copy")
     ML.save_model(model, copy_path)
     reloaded = ML.load_model(copy_path, session=spark.newSession())
@@ -714,7 +717,7 @@ def chart_data_tables(spark: SparkSession, root: str) -> DataFrame:
                    F.col("urban_pct"))
               .unionByName(rows(share, "class_shares", F.lit("rural"), F.col("rural_cells"),
                                 F.col("rural_pct"))))
-    curve = rows(R.density_curve(S.bernoulli_sample(feats).select("density_score")),
+    curve = rows(R.density_curve(feats.select("density_score")),
                  "density_curve", F.lit("density_score"), F.col("x"), F.col("density"),
                  F.col("point_index"))
     out = timeline

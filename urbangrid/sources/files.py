@@ -1,65 +1,54 @@
-"""Pattern-based discovery of input files.
-
-Files are listed by Spark itself (the ``binaryFile`` source with only the
-``path`` column selected reads no content), so discovery runs the same way on
-object stores and HDFS and every match is read, not only the first. Folders
-named in ``exclude`` (for example tool folders such as ``venv`` or ``.git``)
-are skipped at any depth.
-"""
+"""Discovery of input files and tables by name pattern."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
+
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system; other storage errors are raised."""
+    place, files = _file_system(spark, path)
+    return files.exists(place)
 
-def _outside(path: Column, exclude: Sequence[str]) -> Column:
-    if not exclude:
-        return F.lit(True)
-    folders = "|".join(re.escape(e) for e in exclude)
-    return ~path.rlike(f"/({folders})/")
 
+def matching_paths(spark: SparkSession, root: str, pattern: str, recursive: bool = True,
+                   exclude: Sequence[str] = ()) -> list[str]:
+    """Files and folders below ``root`` whose own name matches the glob ``pattern``.
 
-def _listing(spark: SparkSession, root: str, pattern: str, recursive: bool,
-             exclude: Sequence[str]) -> DataFrame:
-    files = (spark.read.format("binaryFile")
-             .option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", str(recursive).lower())
-             .load(root)
-             .select("path"))
-    return files.filter(_outside(F.col("path"), exclude))
+    A table stored as a folder of part files counts once, under the folder's name.
+    Folders named in ``exclude`` are not entered.
+    """
+    top, files = _file_system(spark, root)
+    found, folders = [], [top] if files.exists(top) else []
+    while folders:
+        for entry in files.listStatus(folders.pop()):
+            name = entry.getPath().getName()
+            if name in exclude:
+                continue
+            if fnmatchcase(name, pattern):
+                found.append(entry.getPath().toString())
+            elif recursive and entry.isDirectory():
+                folders.append(entry.getPath())
+    return sorted(found)
 
 
-def count_matching_files(spark: SparkSession, root: str, pattern: str,
-                         recursive: bool = True, exclude: Sequence[str] = ()) -> int:
-    """Number of files below ``root`` whose name matches the glob ``pattern``."""
-    try:
-        return _listing(spark, root, pattern, recursive, exclude).count()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return 0
-        raise
+def _file_system(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
 def read_matching(spark: SparkSession, root: str, pattern: str, fmt: str = "parquet",
                   recursive: bool = True, exclude: Sequence[str] = (),
                   **options: str) -> DataFrame:
-    """Read every file below ``root`` whose name matches ``pattern``.
+    """Read every file or folder table below ``root`` whose name matches ``pattern``.
 
     Raises ``FileNotFoundError`` when nothing matches, instead of returning an
     empty table that would silently yield zero totals downstream.
     """
-    if count_matching_files(spark, root, pattern, recursive, exclude) == 0:
+    paths = matching_paths(spark, root, pattern, recursive, exclude)
+    if not paths:
         raise FileNotFoundError(f"no file matching {pattern!r} below {root}")
-    reader = (spark.read.format(fmt)
-              .option("pathGlobFilter", pattern)
-              .option("recursiveFileLookup", str(recursive).lower()))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    table = reader.load(root)
-    if exclude:
-        table = table.filter(_outside(F.col("_metadata.file_path"), exclude))
-    return table
+    return spark.read.format(fmt).options(**options).load(paths)
