@@ -31,7 +31,7 @@ from urbangrid.session import checkpoint_root
 
 
 def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5,
-                          count_bits: int = 20, group_size: int = 32) -> DataFrame:
+                          count_bits: int = 18, group_size: int = 32) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A document's set
