@@ -8,10 +8,9 @@ from urbangrid.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="urbangrid-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="urbangrid-tests", shuffle_partitions=8,
+                            **{"spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     yield session
 
 

@@ -1,12 +1,15 @@
-"""Partition layouts that make seeded fits repeatable."""
+"""Stored intermediate tables, size-checked broadcasts and repeatable partition layouts."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbangrid.session import checkpoint_root
+
 
 def canonical_layout(df: DataFrame, order: Sequence[str], rows_per_partition: int = 128_000,
                      rows: int | None = None) -> DataFrame:
@@ -33,6 +36,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a compressed Parquet table in a folder of its own.
+
+    Suited to wide or large intermediate tables: they take a fraction of a checkpoint's
+    space, and later steps read only the columns they use. Column names must differ in
+    more than case. Unlike a checkpoint, the folder stays until the user clears it.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Most rows of a small side that may be broadcast (a few tens of MB of summaries).
 BROADCAST_ROWS = 1_000_000
 

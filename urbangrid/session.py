@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; point it at a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="urbangrid-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
