@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType
 
 from urbangrid.llm.text import Words, pieces, text_bytes
 from urbangrid.operators.components import connected_components
-from urbangrid.operators.layout import broadcast_if_small, materialize
+from urbangrid.operators.layout import broadcast_if_small, materialize, materialize_columns
 from urbangrid.session import checkpoint_root
 
 
@@ -52,16 +52,18 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5,
     checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = spark.sparkContext.broadcast(_token_counts(docs, width, count_bits))
-    profiles = materialize(docs.mapInArrow(
-        lambda batches: _profiles(batches, width, percent, counts.value),
-        "doc_id long, n_shingles long, digest binary, rare array<long>"))
+    found = docs.mapInArrow(lambda batches: _profiles(batches, width, percent, counts.value),
+                            "doc_id long, n_shingles long, digest binary, rare array<long>")
+    # The rare tokens are found a second time below, as they are too large to store.
+    profiles = materialize(found.drop("rare"))
     filled = profiles.where("n_shingles > 0 and doc_id is not null")
     equal = filled.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("n"))
     copies = materialize(filled.select("doc_id", "digest").join(
         equal.where("n > 1"), "digest").where("doc_id <> doc").select("doc_id", "digest", "doc"))
-    single = filled.join(broadcast_if_small(copies.select("doc_id", "digest"), copies.count()),
-                         ["doc_id", "digest"], "left_anti")
-    shared = materialize(_shared_tokens(single))
+    single = found.where("n_shingles > 0 and doc_id is not null").join(
+        broadcast_if_small(copies.select("doc_id", "digest"), copies.count()),
+        ["doc_id", "digest"], "left_anti")
+    shared = materialize_columns(_shared_tokens(single))
 
     other = F.col("leader")
     leaders = materialize(shared.where(_may_link(percent, other.size, other.place)).select(
@@ -143,9 +145,13 @@ def _profiles(batches, width: int, percent: int, counts: np.ndarray):
 
 
 def _shared_tokens(single: DataFrame) -> DataFrame:
-    """Rare tokens that several documents hold, each row with the token's least document."""
+    """Rare tokens that several documents hold, each row with the token's least document.
+
+    Most tokens occur once, so summing them up before the shuffle would not shrink it. The
+    rows are dealt by token once, and both the aggregation and the join use that.
+    """
     held = single.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"),
-                         F.posexplode("rare").alias("place", "token"))
+                         F.posexplode("rare").alias("place", "token")).repartition("token")
     leaders = held.groupBy("token").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "size", "place")).alias("leader")
     ).where("n > 1").drop("n")
@@ -172,7 +178,7 @@ def _token_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _lists(found)],
                                              ["doc", "tokens"])
 
-    return materialize(texts.mapInArrow(sets, "doc long, tokens array<long>"))
+    return texts.mapInArrow(sets, "doc long, tokens array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
