@@ -71,7 +71,7 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5,
     near = materialize(_linked(leaders, _token_sets(docs, leaders, width), percent))
     groups = _groups(shared, near, group_size)
     meetings = materialize(_meetings(shared, groups, percent))
-    more = _open_groups(docs, meetings, groups, width, percent)
+    more = materialize(_open_groups(docs, meetings, groups, width, percent))
 
     links = near.union(more).union(copies.select("doc_id", "doc"))
     parts = connected_components(links.toDF("a", "b"))
@@ -167,18 +167,25 @@ def _may_link(percent: int, size, place, own_size=None, own_place=None):
                >= percent * (size + own_size)))
 
 
-def _token_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """``doc, tokens`` of every document named in ``pairs``."""
+def _token_sets(docs: DataFrame, pairs: DataFrame, width: int, short: bool = False) -> DataFrame:
+    """``doc, tokens`` of every document named in ``pairs``.
+
+    With ``short``, only the low 32 bits of each token, for half the space; different
+    tokens can then look equal.
+    """
     wanted = materialize(pairs.select("doc").union(pairs.select("other")).distinct())
     texts = docs.join(broadcast_if_small(wanted, wanted.count()),
                       F.col("doc_id") == F.col("doc"), "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, found in _sets(batches, width):
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _lists(found)],
-                                             ["doc", "tokens"])
+            tokens = _lists(found)
+            if short:
+                low = tokens.values.to_numpy().astype(np.int32)
+                tokens = pa.ListArray.from_arrays(tokens.offsets, pa.array(low))
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), tokens], ["doc", "tokens"])
 
-    return texts.mapInArrow(sets, "doc long, tokens array<long>")
+    return texts.mapInArrow(sets, f"doc long, tokens array<{'int' if short else 'long'}>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -225,19 +232,24 @@ def _meetings(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 
 def _open_groups(docs: DataFrame, meetings: DataFrame, groups: DataFrame, width: int,
                  percent: int) -> DataFrame:
-    """Links between documents and members of the groups whose token union allows one."""
+    """Links between documents and members of the groups whose token union allows one.
+
+    The unions hold short tokens. Those can hide that a token is missing from a union but
+    never make one missing, so no group is left closed that holds a similar document.
+    """
     key = ["part", "slot"]
     members = materialize(groups.join(meetings.select(*key).distinct(), key, "left_semi"))
     needed = meetings.select("doc", F.col("doc").alias("other")).union(
         members.select("doc", "doc"))
-    sets = _token_sets(docs, needed, width)
+    sets = _token_sets(docs, needed, width, short=True)
     matrix = members.join(sets, "doc").groupBy(*key).agg(
         F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("held"))
-    overlap = F.size(F.array_intersect("tokens", "held"))
+    missing = F.size(F.array_except("tokens", "held"))
     opened = meetings.join(sets, "doc").join(matrix, key).where(
-        100 * overlap >= percent * F.size("tokens")).select("doc", *key)
-    pairs = opened.join(members.withColumnRenamed("doc", "other"), key).select("doc", "other")
-    return _linked(pairs, sets, percent)
+        100 * missing <= (100 - percent) * F.size("tokens")).select("doc", *key)
+    pairs = materialize(opened.join(members.withColumnRenamed("doc", "other"), key).select(
+        "doc", "other"))
+    return _linked(pairs, _token_sets(docs, pairs, width), percent)
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
