@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from urbangrid.operators import forecast as FC
 from urbangrid.operators import sampling as S
+from urbangrid.operators import selection
+from urbangrid.operators.layout import materialize
 from urbangrid.operators.selection import first_n, global_row_number
 
 
@@ -29,6 +31,21 @@ def test_first_n_equals_sorted_prefix(spark, n):
     assert sorted(tuple(r) for r in got.select(*order).collect()) == want
 
 
+def test_first_n_stores_few_rows(spark, monkeypatch):
+    stored = []
+
+    def store(df):
+        stored.append(df.count())
+        return materialize(df)
+
+    monkeypatch.setattr(selection, "materialize", store)
+    df = spark.range(200_000).select(F.col("id").alias("k"), (F.col("id") % 50_021).alias("v"))
+    got = first_n(df, 2_000, ["v", "k"])
+    want = df.orderBy("v", "k").limit(2_000)
+    assert got.count() == 2_000 and got.exceptAll(want).count() == 0
+    assert len(stored) == 1 and 2_000 <= stored[0] <= 4_000
+
+
 def test_first_n_does_not_depend_on_partitioning(spark):
     df = _cells(spark, 3000, ties=False)
     order = ["v", "tile_id", "px_row", "px_col"]

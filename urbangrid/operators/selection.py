@@ -6,9 +6,10 @@ row. Here the cut is found from histograms instead: each pass aggregates the
 still-undecided rows into a fixed number of buckets of the leading order
 column (map-side combined, so a partition emits at most one row per bucket),
 keeps the buckets wholly below the cut, and narrows to the one bucket that
-holds it. Once the undecided rows are few, the exact boundary row is found by
-a bounded top-k, and the result is a plain filter of the input. Only bucket
-counts and one boundary row reach the driver.
+holds it. Once the undecided rows are at most about as many as the wanted
+ones, both are stored, and the exact boundary row is found among them by a
+bounded top-k. The rest of the input is never written. Only bucket counts and
+one boundary row reach the driver.
 """
 
 from __future__ import annotations
@@ -29,20 +30,21 @@ def _lex_le(cols: Sequence[str], values: Sequence) -> Column:
     return expr
 
 
-def first_n(df: DataFrame, n: int, order: Sequence[str], *, final_rows: int = 50_000,
+def first_n(df: DataFrame, n: int, order: Sequence[str], *, final_rows: int | None = None,
             buckets: int = 16_384, materialized: bool = False) -> DataFrame:
     """The ``n`` rows of ``df`` that come first in ascending ``order``.
 
     ``order`` must identify rows (end it with a unique key) and hold no nulls.
     For descending order, pass a negated column. Returns all rows when there
     are at most ``n``. The result does not depend on how ``df`` is partitioned.
-    The input is checkpointed once unless ``materialized`` says it already is.
+    ``df`` is computed once per pass, so it must give the same rows each time. At most
+    ``n + final_rows`` rows are checkpointed (``final_rows`` is ``n``, at least 1,000,
+    by default), and none if ``materialized`` says that ``df`` already is.
     """
     cols = list(order)
+    final_rows = max(n, 1_000) if final_rows is None else final_rows
     if n <= 0:
         return df.limit(0)
-    if not materialized:
-        df = materialize(df)
     first = df.agg(F.count(F.lit(1)).alias("rows"), F.min(cols[0]).alias("lo"),
                    F.max(cols[0]).alias("hi")).first()
     if first["rows"] <= n:
@@ -81,6 +83,8 @@ def first_n(df: DataFrame, n: int, order: Sequence[str], *, final_rows: int = 50
         boundary = boundary & (bucket == F.lit(row["b"]))
         need -= below
         remaining, lo, hi = row["c"], row["lo"], row["hi"]
+    if not materialized:
+        df = materialize(df.filter(certain | boundary))
     last = (df.filter(boundary).orderBy(*cols).select(*cols)
             .offset(need - 1).limit(1).first())
     return df.filter(certain | (boundary & _lex_le(cols, [last[c] for c in cols])))
