@@ -1,6 +1,7 @@
 """Classifier properties and physical-plan checks on the smallest tables."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from urbangrid.operators import classify as ML
@@ -104,13 +105,24 @@ def test_metrics_equal_mllib_evaluator(spark, root):
     assert abs(ours_f1 - ev.setMetricName("f1").evaluate(scored)) < 1e-12
 
 
+def test_refresh_without_census_stops_before_cleaning(spark, root, tmp_path):
+    from urbangrid.plans.refresh import full_refresh_run
+    for name in ("raster_tiles", "raster_pixels"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(FileNotFoundError):
+        full_refresh_run(spark, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(jobs.workspace(spark, str(tmp_path), "clean_cells"))
+
+
 def test_refresh_resumes_after_a_stop(spark, root):
     import uuid
 
     from urbangrid.plans.refresh import STAGES, full_refresh_run
     run_id = f"resume-{uuid.uuid4().hex[:8]}"
     first = full_refresh_run(spark, root, run_id=run_id, stop_after="feature_cells")
-    assert sorted(r["stage"] for r in first.collect()) == ["clean_cells", "feature_cells"]
+    assert sorted(r["stage"] for r in first.collect()) == [
+        "clean_cells", "feature_cells", "ingest_profile"]
     rest = {r["stage"]: r["status"] for r in
             full_refresh_run(spark, root, run_id=run_id).collect()}
     assert len(rest) == len(STAGES)

@@ -5,7 +5,8 @@ table in the shared checkpoint folder). Running again with the same
 ``run_id`` skips the stages already logged and continues with the first
 unfinished one, so a run stopped by a lost driver resumes where it stopped.
 Once the clean-cell and feature tables are stored, later stages read them
-instead of scanning and de-duplicating the pixels again.
+instead of scanning and de-duplicating the pixels again. The first stage profiles
+the census files, so a run without any fails before the long work starts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from urbangrid.sources.sinks import write_table
 
 # Stage name, job, and whether the job stores its own output.
 STAGES = [
+    ("ingest_profile", jobs.census_ingest_profile, False),
     ("clean_cells", jobs.raster_clean_cells, True),
     ("feature_cells", jobs.feature_cells_build, True),
     ("classifier", jobs.urban_classifier_training, False),
