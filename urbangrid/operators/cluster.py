@@ -40,12 +40,6 @@ def fit_centres(points: DataFrame, k: int = 15, seed: int = 42, max_iter: int =
     return centres
 
 
-def centre_table(spark, centres: Sequence[tuple[float, float]]) -> DataFrame:
-    """Centres numbered 1.. in the given order (k rows, unrounded)."""
-    rows = [(i + 1, c[0], c[1]) for i, c in enumerate(centres)]
-    return spark.createDataFrame(rows, CENTRE_SCHEMA)
-
-
 def assign_centres(points: DataFrame, centres: Sequence[tuple[int, float, float]]) -> DataFrame:
     """Add ``center_id`` and squared ``distance`` of each point's nearest centre.
 

@@ -33,15 +33,13 @@ def tile_quality(pixels: DataFrame, tiles: DataFrame, min_population: float = 0.
         F.count_if(F.isnan(value)).alias("nans"),
         F.count_if(nodata_hit).alias("nodata"),
         F.max(populated.cast("int")).alias("populated"),
-        F.max((populated & outside).cast("int")).alias("outside"),
-        F.max(F.col("transform").isNotNull().cast("int")).alias("has_transform"))
+        F.max((populated & outside).cast("int")).alias("outside"))
     per_tile = per_pixel.groupBy("tile_id").agg(
         F.sum("rows").alias("pixel_rows"), F.count(F.lit(1)).alias("distinct_pixels"),
         F.sum("nulls").alias("null_values"), F.sum("nans").alias("nan_values"),
         F.sum("nodata").alias("nodata_values"),
         F.coalesce(F.sum("populated"), F.lit(0)).alias("populated_pixels"),
-        F.coalesce(F.sum("outside"), F.lit(0)).alias("outside_pixels"),
-        F.max("has_transform").alias("has_transform"))
+        F.coalesce(F.sum("outside"), F.lit(0)).alias("outside_pixels"))
     sizes = tiles.select("tile_id", (F.col("width").cast("long") * F.col("height"))
                          .alias("expected_pixels"))
     both = per_tile.join(sizes, "tile_id", "full_outer")
