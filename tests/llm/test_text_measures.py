@@ -97,14 +97,15 @@ def test_url_rules_and_terms(spark):
             "https://x.net/de/1", "http://com", "http://com/", "https://notcom.org/a://b.com/en/",
             "https://porn.example.org/", "https://essex.example.org/sussex/", "x://É.ORG/É?q=porn",
             "https://casino.example.org/win", "https://casino.example.org/casino",
-            "https://a.org/%70orn/", "https://a.org/\nfree\nspam" + "y" * 50_000]
+            "https://a.org/%70orn/", "https://a.org/\nfree\nspam" + "y" * 50_000,
+            "https://a.org/search?q=cheap+pills", "https://a.org/#warez", "porn.example.org/a"]
     pages = spark.createDataFrame([(k, u, "p") for k, u in enumerate(urls)],
                                   "page_id long, url string, path string")
     got = {row.page_id: row for row in judge_urls(pages, RULES).collect()}
     for k, url in enumerate(urls):
         assert (got[k].host, got[k].path, got[k].rule) == expected_place(url), url
     blocked = {k for k, row in got.items() if row.verdict == "block"}
-    assert blocked == {5, 7, 12, 15, 17}
+    assert blocked == {5, 7, 12, 14, 15, 17, 19, 20, 21}
     assert (got[16].soft_hits, got[12].strict_hits, got[13].soft_hits) == (1, 1, 0)
 
 

@@ -50,10 +50,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
     ``rules`` holds pairs of a verdict, ``allow`` or ``block``, and a host with a path,
     such as ``example.com/en/``. A rule fits its host and all subdomains when the path
     starts with the rule's. The longest fitting rule decides; without one, a strict term
-    or ``soft_limit`` distinct soft terms in host or path give ``block``. ``strict_hits``
-    counts every occurrence, ``soft_hits`` distinct terms. A URL that is null or has no
-    ``://`` has an empty host and path and is allowed. Repeated rows are judged one by
-    one; other columns are ignored.
+    or ``soft_limit`` distinct soft terms anywhere in the URL, its query and fragment
+    included, give ``block``. ``strict_hits`` counts every occurrence, ``soft_hits``
+    distinct terms. A URL without ``://`` has an empty host and path, so only its terms
+    count; a null one is allowed. Repeated rows are judged one by one; other columns are
+    ignored.
     """
     kinds = {term: 1 for term in soft} | {term: 2 for term in strict}
 
@@ -67,11 +68,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
 
     ordered = sorted(rules, key=lambda rule: len(rule[1]), reverse=True)
     parts = pages.select(F.col(key), url_host(F.col("url")).alias("host"),
-                         url_path(F.col("url")).alias("path"))
+                         url_path(F.col("url")).alias("path"),
+                         F.coalesce("url", F.lit("")).alias("url"))
     rule = F.coalesce(*[F.when(_fits(place), F.lit(place)) for _, place in ordered])
     own = reduce(lambda found, x: found.when(F.col("rule") == x[1], F.lit(x[0])), ordered, F)
     blocked = (F.col("hits.strict") > 0) | (F.col("hits.soft") >= soft_limit)
-    judged = parts.select("*", rule.alias("rule"), hits(F.concat("host", "path")).alias("hits"))
+    judged = parts.select("*", rule.alias("rule"), hits("url").alias("hits"))
     return judged.select(
         key, "host", "path", "rule",
         F.coalesce(own, F.when(blocked, "block").otherwise("allow")).alias("verdict"),
