@@ -62,6 +62,17 @@ def test_compression_bands(spark):
     assert left.schema == docs.schema and {row.doc_id for row in left.collect()} == {0, 1}
 
 
+def test_encoded_end_of_a_text_counts(spark):
+    """Made-up prose of a little over one chunk, alone and before made-up encoded data."""
+    draw = random.Random(3)
+    prose = " ".join(draw.choice(PROSE.split()) + draw.choice(("", "s", "ing", "ed"))
+                     for _ in range(800))[:4100]
+    encoded = "".join(chr(draw.randrange(33, 127)) for _ in range(4000))
+    docs = spark.createDataFrame([(0, prose), (1, f"{prose} {encoded}")], "doc_id long, text string")
+    got = {row.doc_id: (row.n_chunks, row.kept) for row in quality_report(docs).collect()}
+    assert got == {0: (2, True), 1: (2, False)}
+
+
 def test_quality_keeps_labelled_prose(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1")

@@ -37,8 +37,8 @@ class Limits:
 
     ``bands`` holds (least text bytes, lowest ratio, highest ratio) in ascending order;
     the last band that a length reaches applies. ``chunk_band`` applies to each whole
-    chunk of ``chunk_bytes``, and ``odd_chunk_share`` is the largest share of chunks that
-    may lie outside it.
+    chunk of ``chunk_bytes``, the last of which ends with the text and may overlap the one
+    before, and ``odd_chunk_share`` is the largest share of chunks that may lie outside it.
     """
 
     min_words: int = 20
@@ -135,8 +135,10 @@ def _compression(packer: zstandard.ZstdCompressor, text: bytes,
     low, high = next((low, high) for least, low, high in reversed(limits.bands)
                      if len(text) >= least)
     step = limits.chunk_bytes
-    chunks = [len(packer.compress(text[at:at + step])) / step
-              for at in range(0, len(text) - step + 1, step)]
+    starts = list(range(0, len(text) - step + 1, step))
+    if starts and len(text) % step:
+        starts.append(len(text) - step)
+    chunks = [len(packer.compress(text[at:at + step])) / step for at in starts]
     odd = sum(not limits.chunk_band[0] <= x <= limits.chunk_band[1] for x in chunks)
     good = low <= ratio <= high and odd <= limits.odd_chunk_share * len(chunks)
     return ratio, len(chunks), odd, good
