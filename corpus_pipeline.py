@@ -40,9 +40,10 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, root: str) -
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or thin out documents so that the domains reach their target shares."""
+    """Drop toxic documents; repeat or thin out others to reach the domains' target shares."""
     labelled = labelled_domains(docs, read_table(spark, root, "labels"))
-    return mix_documents(docs, labelled, DOMAIN_TARGETS, size=MIXED_SIZE)
+    return mix_documents(docs, labelled, DOMAIN_TARGETS, size=MIXED_SIZE,
+                         unwanted=["toxic"])
 
 
 def sharding(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -49,3 +49,15 @@ def test_odd_rows(spark):
     assert mixing_rates(docs.limit(0), labelled, {"weather": 1.0, "sport": 1.0}).count() == 0
     with pytest.raises(ValueError):
         mixing_rates(docs, labelled.limit(0), {"weather": 1.0})
+
+
+@pytest.mark.parametrize("toxic", [15, 100])
+def test_unwanted_documents_go(spark, toxic):
+    """Made-up documents, of which 1.5 or 10% are toxic."""
+    words = {"toxic": "insult threat slur", "good": "river bridge harbour", "plain": "buy now here"}
+    kinds = ["toxic"] * toxic + ["plain"] * 50 + ["good"] * (950 - toxic)
+    rows = [(k, f"{words[kind]} w{k}", kind) for k, kind in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mixed = mix_documents(docs, docs.select("domain", "text"), queries.DOMAIN_TARGETS, size=1.2,
+                          unwanted=["toxic"])
+    assert {row.doc_id for row in mixed.collect()} == set(range(toxic, 1000))

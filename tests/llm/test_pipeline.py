@@ -17,7 +17,7 @@ def test_stages(spark, data_dir):
     assert docs.columns[-1] == "shard" and 500 < counts["near_duplicates"] < 1000
     ids = {row.doc_id for row in docs.select("doc_id").collect()}
     toxic = spark.read.parquet(f"{root}/labels.parquet").where("toxic = 1").collect()
-    assert len(ids & {row.doc_id for row in toxic}) <= len(toxic) / 2
+    assert len(ids & {row.doc_id for row in toxic}) <= len(toxic) / 20
 
 
 def test_one_row_of_each_component(spark):

@@ -126,19 +126,38 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
-                  max_rows: int = 50_000, size: float = 1.0, least: float = 0.0) -> DataFrame:
+                  max_rows: int = 50_000, size: float = 1.0, least: float = 0.0,
+                  unwanted: Sequence[str] = ()) -> DataFrame:
     """The rows of ``docs``, each as often as its rate says, with all their columns.
 
     A rate of 2.3 gives two copies, and a third for 3 of 10 documents, picked by the hash
     of the text. ``size`` is the wanted number of tokens in parts of the input's, and
-    ``least`` raises lower rates.
+    ``least`` raises lower rates. Documents that are mostly of an ``unwanted`` domain go:
+    its target is not the given one, but the share that it has in all other documents.
     """
     checkpoint_root(docs.sparkSession)
     domains = list(targets)
     model = fit_domains(labelled, domains, max_rows)
     members = memberships(docs, model, domains)
-    rate = fit_rates(materialize(members.select("n_tokens", "share")), list(targets.values()),
-                     size)
+    weights = materialize(members.select("n_tokens", "share"))
+    rate = fit_rates(weights, _targets_without(weights, targets, unwanted), size)
     draw = F.pmod(F.xxhash64("row.text"), F.lit(1_000_000)) / 1_000_000
     copies = F.floor(F.greatest(rate, F.lit(float(least))) + draw).cast("int")
     return members.select("row", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")
+
+
+def _targets_without(members: DataFrame, targets: Mapping[str, float],
+                     unwanted: Sequence[str]) -> list[float]:
+    """The targets, with what is left of each unwanted domain once its own documents go."""
+    domains = list(targets)
+    places = [domains.index(name) for name in unwanted]
+    if not places:
+        return list(targets.values())
+    best = F.array_position("share", F.array_max("share")) - 1
+    other = F.when(~best.isin(places), F.col("n_tokens"))
+    total, *left = members.agg(F.sum(other), *[
+        F.sum(other * F.get("share", F.lit(k))) for k in places]).first()
+    left = {k: float(x or 0) / (total or 1) for k, x in zip(places, left)}
+    wanted = sum(x for k, x in enumerate(targets.values()) if k not in left)
+    return [left[k] if k in left else x / wanted * (1 - sum(left.values()))
+            for k, x in enumerate(targets.values())]
