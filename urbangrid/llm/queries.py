@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbangrid.llm.decontamination import benchmark_leaks
+from urbangrid.llm.fill_middle import fill_in_middle, restore_text
 from urbangrid.llm.jaccard_join import similarity_components
 from urbangrid.llm.mixing import mixing_rates
 from urbangrid.llm.passages import shared_passages
@@ -15,6 +16,7 @@ from urbangrid.llm.quality import quality_report
 from urbangrid.llm.secrets import secret_report
 from urbangrid.llm.sharding import place_on_shards
 from urbangrid.llm.token_counts import read_vocabulary, section_token_counts
+from urbangrid.llm.toxicity import fit_toxicity, toxicity_scores
 from urbangrid.llm.url_filter import judge_urls
 from urbangrid.sources.tables import read_table
 
@@ -85,3 +87,27 @@ def benchmark_items_in_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that documents share, exactly or nearly."""
     return shared_passages(read_table(spark, root, "documents"))
+
+
+def fill_in_middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut and reordered, with digests of the output and of the text
+    restored from it."""
+    cut = fill_in_middle(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restore_text(F.col("form"), F.col("output")), 256)
+                      .alias("restored_sha256"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels.
+
+    ``held_out`` marks the documents whose label the model never saw.
+    """
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    documents = read_table(spark, root, "documents")
+    model = fit_toxicity(documents, read_table(spark, root, "labels").where(fold != 0))
+    return toxicity_scores(documents, model).select(
+        "doc_id", (fold == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"))
