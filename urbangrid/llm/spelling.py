@@ -26,6 +26,8 @@ from urbangrid.session import checkpoint_root
 LETTERS = r"A-Za-zÀ-ÿ"
 #: Neighbours built and sent at once.
 ROWS = 1 << 20
+#: Largest bitmap of reduced words, in bits to the power of two (64 MB).
+MAX_BITS = 29
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
@@ -79,18 +81,20 @@ def _near_words(counts: DataFrame, symbols: int) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, symbols):
-                yield _batch(part.column("id"), _Reduced(part.column("word"), symbols).total)
+                yield _batch(part.column("id"), mix(_Reduced(part.column("word"), symbols).total))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, symbols):
                 ids = part.column("id").to_numpy()
                 for word, key in _Reduced(part.column("word"), symbols).neighbours():
-                    for at in range(0, len(key), ROWS):
-                        yield _batch(pa.array(ids[word[at:at + ROWS]]), key[at:at + ROWS])
+                    key = mix(key)
+                    held = _holds(present.value, key)
+                    yield _batch(pa.array(ids[word[held]]), key[held])
 
     spelled = counts.select("id", "word")
     own = spelled.mapInArrow(keys, "id long, key long")
+    present = counts.sparkSession.sparkContext.broadcast(_bitmap(own, counts.count()))
     asking = spelled.mapInArrow(neighbours, "id long, key long")
     # The ids keep long words out of this join; they are spelled out for the check alone.
     pairs = asking.join(own.withColumnRenamed("id", "near_id"), "key").select("id", "near_id")
@@ -100,7 +104,28 @@ def _near_words(counts: DataFrame, symbols: int) -> DataFrame:
 
 
 def _batch(ids: pa.Array, keys: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([ids, pa.array(mix(keys).view(np.int64))], ["id", "key"])
+    return pa.RecordBatch.from_arrays([ids, pa.array(keys.view(np.int64))], ["id", "key"])
+
+
+def _bitmap(own: DataFrame, words: int) -> np.ndarray:
+    """Which keys occur, by their low bits, with 16 bits for each word while they fit.
+
+    Neighbours that no word reduces to are dropped before the shuffle. A crowded bitmap
+    only lets more of them through.
+    """
+    bits = min(max((16 * words).bit_length(), 15), MAX_BITS)
+    place = F.col("key").bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    blocks = own.groupBy((F.bitmap_bucket_number(place) - 1).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("held")).collect()
+    found = np.zeros((1 << bits) // 32768 * 4096, np.uint8)
+    for block, held in blocks:
+        found[block * 4096:(block + 1) * 4096] = np.frombuffer(held, np.uint8)
+    return found
+
+
+def _holds(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64(8 * len(bitmap) - 1)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _slices(batch: pa.RecordBatch, symbols: int) -> Iterator[pa.RecordBatch]:
