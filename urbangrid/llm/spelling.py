@@ -1,8 +1,8 @@
 """Spelling variants: rare words one edit away from a much more frequent one.
 
 Comparing every word with all others is out of the question, and so is listing all words
-one edit away, as the alphabet is large. Letters are therefore hashed to a few symbols.
-The one-edit neighbourhood of such a reduced word is small enough to list in full, and it
+one edit away, as the alphabet is large. Letters are therefore hashed to a few symbols,
+with the most frequent letters kept apart. The one-edit neighbourhood of such a reduced word is small enough to list in full, and it
 meets the reduced form of every word that is one edit away. Those pairs are then checked on
 the original spelling.
 """
@@ -45,7 +45,7 @@ def words_of(docs: DataFrame, min_length: int = 7) -> DataFrame:
 
 
 def spelling_forms(words: DataFrame, min_length: int = 7, min_count: int = 2, ratio: int = 10,
-                   symbols: int = 8) -> DataFrame:
+                   symbols: int = 16) -> DataFrame:
     """``word, n, n_near, form, form_n, root`` for each distinct ``word`` of the rows.
 
     Words with fewer than ``min_length`` characters or ``min_count`` rows are left out, as
@@ -65,7 +65,7 @@ def spelling_forms(words: DataFrame, min_length: int = 7, min_count: int = 2, ra
             "id", F.xxhash64("word")))
     near = _near_words(counts, symbols)
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), "near"))
-    found = materialize(near.groupBy("word", "n").agg(
+    found = materialize(near.groupBy("id", "word", "n").agg(
         F.count("*").alias("n_near"), best.alias("best")).select(
         "word", "n_near", *[F.when(-F.col("best.rank") >= ratio * F.col("n"), value).alias(name)
                             for name, value in (("form", F.col("best.near")),
@@ -77,34 +77,52 @@ def spelling_forms(words: DataFrame, min_length: int = 7, min_count: int = 2, ra
 
 
 def _near_words(counts: DataFrame, symbols: int) -> DataFrame:
-    """``word, n, near, near_n`` for all pairs of words one edit apart, in both directions."""
+    """``word, n, near, near_n`` for all pairs of words one edit apart, in both directions.
+
+    The rows are dealt by ``id``, which the caller's grouping by word can use.
+    """
+    table = _letter_symbols(counts, symbols)
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, symbols):
-                yield _batch(part.column("id"), mix(_Reduced(part.column("word"), symbols).total))
+                key = mix(_Reduced(part.column("word"), table).total)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("word"), part.column("n"), pa.array(key.view(np.int64))],
+                    ["near", "near_n", "key"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, symbols):
                 ids = part.column("id").to_numpy()
-                for word, key in _Reduced(part.column("word"), symbols).neighbours():
+                for word, key in _Reduced(part.column("word"), table).neighbours():
                     key = mix(key)
                     held = _holds(present.value, key)
-                    yield _batch(pa.array(ids[word[held]]), key[held])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[word[held]]), pa.array(key[held].view(np.int64))],
+                        ["id", "key"])
 
-    spelled = counts.select("id", "word")
-    own = spelled.mapInArrow(keys, "id long, key long")
+    own = counts.mapInArrow(keys, "near string, near_n long, key long")
     present = counts.sparkSession.sparkContext.broadcast(_bitmap(own, counts.count()))
-    asking = spelled.mapInArrow(neighbours, "id long, key long")
-    # The ids keep long words out of this join; they are spelled out for the check alone.
-    pairs = asking.join(own.withColumnRenamed("id", "near_id"), "key").select("id", "near_id")
-    other = counts.toDF("near", "near_n", "near_id")
-    return pairs.join(counts, "id").join(other, "near_id").where(
-        F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
+    # Only the id of the asking word goes through this join, as a long word has many rows.
+    pairs = counts.select("id", "word").mapInArrow(neighbours, "id long, key long").join(
+        own, "key").drop("key")
+    return pairs.join(counts, "id").where(F.levenshtein("word", "near", 1) == 1)
 
 
-def _batch(ids: pa.Array, keys: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([ids, pa.array(keys.view(np.int64))], ["id", "key"])
+def _letter_symbols(counts: DataFrame, symbols: int) -> np.ndarray:
+    """The symbol, from 1, of every code point.
+
+    The few thousand most frequent characters are dealt out in turn, there and back, so that
+    each symbol gets about the same share of the letters; the rest are hashed.
+    """
+    letters = counts.select(F.explode(F.split("word", "")).alias("letter")).groupBy(
+        "letter").count().orderBy(F.desc("count"), "letter").limit(4096).collect()
+    table = mix(np.arange(0x110000, dtype=np.uint64)) % np.uint64(symbols) + np.uint64(1)
+    for rank, (letter, _) in enumerate(x for x in letters if x.letter):
+        turn, place = divmod(rank, symbols)
+        table[ord(letter)] = symbols - place if turn % 2 else place + 1
+    return table.astype(np.uint16)
 
 
 def _bitmap(own: DataFrame, words: int) -> np.ndarray:
@@ -146,13 +164,13 @@ class _Reduced:
     so a neighbour's sum takes constant time, whatever the word's length.
     """
 
-    def __init__(self, words: pa.Array, symbols: int):
+    def __init__(self, words: pa.Array, table: np.ndarray):
         points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
         size = pc.utf8_length(words).to_numpy().astype(np.int64)
         first = np.concatenate(([0], np.cumsum(size)))
-        self.symbols = symbols
+        self.symbols = int(table.max())
         self.word = np.repeat(np.arange(len(size)), size)
-        self.symbol = mix(points.astype(np.uint64)) % np.uint64(symbols) + np.uint64(1)
+        self.symbol = table[points].astype(np.uint64)
         powers = np.full(int(size.max(initial=0)) + 1, _BASE, np.uint64)
         powers[0] = 1
         powers = np.multiply.accumulate(powers)
