@@ -7,6 +7,7 @@ import pytest
 
 from urbangrid.operators import cluster as K
 from urbangrid.operators import reports as R
+from urbangrid.operators.spatial import nearest_weighted, reachable_centres
 
 
 def _points(spark, pts, clusters=None):
@@ -45,7 +46,7 @@ def test_nearest_centre_ties_go_to_lower_id(spark):
     assert out["center_id"] == 1 and out["distance"] == 1.0
 
 
-def _brute_silhouette(xy, lab):
+def _brute_silhouette(xy, lab, count_self=True):
     xy, lab = np.asarray(xy), np.asarray(lab)
     d = ((xy[:, None, :] - xy[None, :, :]) ** 2).sum(-1)
     s = []
@@ -54,7 +55,7 @@ def _brute_silhouette(xy, lab):
         if own.sum() == 1:
             s.append(0.0)
             continue
-        a = d[i, own].mean()
+        a = d[i, own].sum() / (own.sum() - (not count_self))
         b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
         s.append((b - a) / max(a, b) if max(a, b) > 0 else 0.0)
     return float(np.mean(s))
@@ -94,27 +95,56 @@ def test_density_curve_empty_for_degenerate_input(spark, values):
     assert R.density_curve(df).count() == 0
 
 
-def test_silhouette_grid_search_matches_brute_force(spark):
+@pytest.mark.parametrize("count_self", [True, False])
+def test_silhouette_of_many_clusters_matches_brute_force(spark, count_self):
     rng = np.random.default_rng(11)
-    centres = rng.uniform([24, 61], [36, 76], size=(30, 2))
-    sizes = rng.integers(1, 12, size=30)
-    xy = np.concatenate([rng.normal(c, 0.2, size=(n, 2)) for c, n in zip(centres, sizes)])
+    centres = np.concatenate([rng.uniform([24, 61], [36, 76], size=(60, 2)),
+                              rng.normal([31, 70], 0.01, size=(140, 2)), [[30.5, 66.25]] * 3])
+    sizes = [*rng.integers(1, 9, size=200), 1, 4, 4]
+    spread = [*rng.choice([0.0, 0.002, 0.3, 4.0], size=200), 0, 0, 0]
+    xy = np.concatenate([rng.normal(c, s, size=(n, 2)) for c, n, s in zip(centres, sizes, spread)])
     lab = [i for i, n in enumerate(sizes) for _ in range(n)]
-    got = K.silhouette(_points(spark, xy.tolist(), lab), inline_limit=3).first()
-    assert math.isclose(got["silhouette"], _brute_silhouette(xy, lab), rel_tol=1e-9)
+    got = K.silhouette(_points(spark, xy.tolist(), lab), count_self=count_self).first()
+    assert (got.clusters, got.points) == (len(sizes), len(xy))
+    assert math.isclose(got.silhouette, _brute_silhouette(xy, lab, count_self), rel_tol=1e-9)
+
+
+def test_silhouette_ignores_cluster_names(spark):
+    rng = np.random.default_rng(12)
+    xy, lab = rng.uniform(0, 9, size=(300, 2)), rng.integers(0, 40, size=300)
+    a, b = (K.silhouette(_points(spark, xy.tolist(), names)).first().silhouette
+            for names in (lab.tolist(), (1000 - 7 * lab).tolist()))
+    assert math.isclose(a, b, rel_tol=1e-12)
 
 
-def test_nearest_grid_search_matches_inline(spark):
-    from urbangrid.operators.spatial import nearest_weighted
+@pytest.mark.parametrize("count", [1, 12, 3000])
+def test_nearest_centre_matches_brute_force(spark, count):
     rng = np.random.default_rng(13)
-    pts = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in
-                                 enumerate(rng.uniform([23, 60], [37, 77], size=(400, 2)))],
-                                "k long, lat double, lon double")
-    cs = spark.createDataFrame([(i, float(a), float(b), 0.0) for i, (a, b) in
-                                enumerate(rng.uniform([23, 60], [37, 77], size=(60, 2)))],
-                               "id long, lat double, lon double, w double")
-    inline = {r["k"]: (r["best_id"], r["best_value"]) for r in
-              nearest_weighted(pts, cs, ["k"]).collect()}
-    grid = {r["k"]: (r["best_id"], r["best_value"]) for r in
-            nearest_weighted(pts, cs, ["k"], inline_limit=4).collect()}
-    assert inline == grid
+    # Half of the centres crowd into one spot, some share a place, and points lie far outside.
+    at = np.concatenate([rng.uniform([23, 60], [37, 77], size=(count - count // 2, 2)),
+                         rng.normal([31, 70], 0.001, size=(count // 2, 2))]).round(4)
+    w = rng.choice([0.0, 0.0, 0.5, 30.0], size=count)
+    xy = np.concatenate([rng.uniform([13, 40], [57, 97], size=(300, 2)),
+                         rng.normal([31, 70], 0.002, size=(300, 2))])
+    points = spark.createDataFrame(
+        [(i, *map(float, p)) for i, p in enumerate(xy)] + [(-1, None, 70.0), (-2, float("nan"), 1.0)],
+        "k long, lat double, lon double")
+    centres = spark.createDataFrame(
+        [(i, *map(float, p), float(x)) for i, (p, x) in enumerate(zip(at, w))] + [(-5, None, 1.0, 0.0)],
+        "id long, lat double, lon double, w double")
+    got = {row.k: row for row in nearest_weighted(points, centres).collect()}
+    assert len(got) == len(xy) + 2 and got[-1].best_id is None and got[-2].best_id is None
+    value = ((xy[:, None, :] - at[None]) ** 2).sum(-1) + w
+    assert [got[i].best_id for i in range(len(xy))] == value.argmin(axis=1).tolist()
+    assert np.allclose([got[i].best_value for i in range(len(xy))], value.min(axis=1), rtol=1e-12)
+
+
+def test_points_open_few_of_many_centres(spark):
+    side = np.arange(100) / 100
+    centres = spark.createDataFrame([(100 * i + j, 30 + float(a), 70 + float(b), 1e-6)
+                                     for i, a in enumerate(side) for j, b in enumerate(side)],
+                                    "id long, lat double, lon double, w double")
+    points = centres.selectExpr("id as own", "lat + 0.001 as lat", "lon - 0.002 as lon")
+    _, lists, _ = reachable_centres(points, centres, "own")
+    most = lists.selectExpr("max(size(_near)) as most", "count(*) as n").first()
+    assert most.n >= 10_000 and most.most <= 8

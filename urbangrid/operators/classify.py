@@ -7,6 +7,8 @@ the majority baseline cost a single pass however large the scored table is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -110,3 +112,52 @@ def recall_baseline(counts: DataFrame) -> DataFrame:
     return p.select(acc.alias("accuracy"),
                     F.when(n > 0, F.try_divide(tp, tp + fn)).alias("urban_recall"),
                     majority.alias("majority_share"), (acc - majority).alias("lift"))
+
+
+def compare_settings(cells: DataFrame, settings: Sequence[int], folds: int,
+                     seed: int = 42) -> DataFrame:
+    """Forests of different ``max_bins``, each judged on cells that it was not fitted on.
+
+    ``cells`` has a column ``fold`` from 0 to ``folds`` - 1, and is read many times in the same
+    layout. For each fold and setting a forest is fitted on the other folds and scores that
+    fold, all settings in one pass, so every cell is scored once per setting. Returns
+    ``max_bins, cells, urban_cells, predicted_urban, hits``.
+    """
+    counts = []
+    for fold in range(folds):
+        held = cells.where(F.col("fold") == fold).select(*FEATURES, "is_urban")
+        train = cells.where(F.col("fold") != fold)
+        # With no cell to learn from, or none to judge, there is nothing to fit.
+        if held.isEmpty():
+            continue
+        for bins in settings:
+            if train.isEmpty():
+                held = held.withColumn(f"urban_{bins}", F.lit(False))
+                continue
+            model = train_classifier(train, max_bins=bins, seed=seed)
+            held = score_cells(model, held).withColumn(
+                f"urban_{bins}", F.col("prediction") == 1).drop("probability", "prediction")
+        urban = F.col("is_urban") == 1
+        counts.append(held.agg(F.array(*[F.struct(
+            F.lit(bins).alias("max_bins"), F.count("*").alias("cells"),
+            F.count_if(urban).alias("urban_cells"),
+            F.count_if(f"urban_{bins}").alias("predicted_urban"),
+            F.count_if(urban & F.col(f"urban_{bins}")).alias("hits"))
+            for bins in settings]).alias("rows")).first().rows)
+    names = ("cells", "urban_cells", "predicted_urban", "hits")
+    rows = [(bins, *[sum(getattr(fold[k], name) for fold in counts) for name in names])
+            for k, bins in enumerate(settings)]
+    return cells.sparkSession.createDataFrame(
+        rows, "max_bins int, " + ", ".join(f"{name} bigint" for name in names))
+
+
+def choose_setting(counts: DataFrame) -> DataFrame:
+    """Add ``urban_recall``, ``urban_f1`` and ``chosen``, true for the highest ``urban_f1``.
+
+    Of equals the smaller ``max_bins`` is chosen; a rate without cells to take it over is null.
+    """
+    rated = counts.withColumns({
+        "urban_recall": F.try_divide(F.col("hits").cast("double"), "urban_cells"),
+        "urban_f1": F.try_divide(2.0 * F.col("hits"), F.col("urban_cells") + F.col("predicted_urban"))})
+    best = rated.orderBy(F.desc_nulls_last("urban_f1"), "max_bins").first()
+    return rated.withColumn("chosen", F.col("max_bins") == best.max_bins)

@@ -3,9 +3,8 @@
 The fit is MLlib's k-means, run once; its at most ``k`` centres are a bounded
 summary, so assignment inlines them as literals and picks the nearest with
 ``array_min`` over (distance, id) structs: no join, no shuffle, ties to the
-lower id. Silhouette under squared Euclidean distance decomposes into
-per-cluster count, coordinate sums and squared-norm sums, so it needs one
-aggregation and one narrow pass instead of all point pairs.
+lower id. Silhouette under squared Euclidean distance needs only each cluster's size,
+mean and spread instead of all point pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbangrid.operators.layout import broadcast_if_small, canonical_layout, materialize
+from urbangrid.operators.spatial import (BROADCAST_LISTS, inline_nearest, nearest,
+                                         reachable_centres)
 
 CENTRE_SCHEMA = "center_id int, lat double, lon double"
 
@@ -47,58 +48,51 @@ def assign_centres(points: DataFrame, centres: Sequence[tuple[int, float, float]
     a bounded list (at most ``k``), inlined into one expression, so assignment
     is a narrow projection.
     """
-    from urbangrid.operators.spatial import inline_nearest
     if not centres:
         return (points.withColumn("center_id", F.lit(None).cast("long"))
                 .withColumn("distance", F.lit(None).cast("double")).limit(0))
     rows = [{"id": cid, "lat": clat, "lon": clon, "w": 0.0} for cid, clat, clon in centres]
-    return (inline_nearest(points, rows, None).withColumnRenamed("best_id", "center_id")
+    return (inline_nearest(points, rows).withColumnRenamed("best_id", "center_id")
             .withColumnRenamed("best_value", "distance"))
 
 
-def cluster_stats(assigned: DataFrame, cluster: str = "center_id", lat: str = "lat",
-                  lon: str = "lon") -> DataFrame:
-    """Per cluster: members, coordinate sums and sum of squared norms."""
-    return assigned.groupBy(cluster).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(lat).alias("s_lat"), F.sum(lon).alias("s_lon"),
-        F.sum(F.col(lat) * F.col(lat) + F.col(lon) * F.col(lon)).alias("s_sq"))
+def cluster_stats(assigned: DataFrame, cluster: str = "center_id") -> DataFrame:
+    """``id, n, lat, lon, w`` per cluster: members, mean position and mean squared distance
+    of the members from it."""
+    return assigned.groupBy(F.col(cluster).alias("id")).agg(
+        F.count("*").alias("n"), F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
+        (F.var_pop("lat") + F.var_pop("lon")).alias("w"))
 
 
-def silhouette(assigned: DataFrame, cluster: str = "center_id", lat: str = "lat",
-               lon: str = "lon", inline_limit: int = 2000) -> DataFrame:
-    """Mean silhouette under squared Euclidean distance; one row.
+def silhouette(assigned: DataFrame, cluster: str = "center_id",
+               count_self: bool = True) -> DataFrame:
+    """``silhouette, clusters, points``: the mean silhouette under squared distance; one row.
 
-    For a point p and cluster C with n points, mean coordinates m and mean
-    squared norm q, the mean squared distance from p to C's points (p itself
-    included when p is in C) is ``|p - m|^2 + (q - |m|^2)``. So ``a`` needs only
-    the point's own cluster summary (a join on the cluster id) and ``b`` is a
-    nearest-centre search with the spread ``q - |m|^2`` as additive weight,
-    excluding the own cluster (see ``spatial``). A point alone in its cluster
-    scores 0; the result is null with fewer than two clusters or no points.
+    The mean squared distance from a point p to the members of a cluster is
+    ``|p - m|^2 + w``, with m their mean position and w their spread. So a point needs only
+    its own cluster's summary and the nearest other one by that measure (see ``spatial``),
+    never another point. ``count_self`` tells whether a point is one of the members that its
+    own cluster's mean distance is taken over. A point alone in its cluster scores 0; the
+    result is null with fewer than two clusters.
     """
-    from urbangrid.operators.spatial import nearest_weighted
-
-    spark = assigned.sparkSession
-    base = materialize(assigned.select(F.col(cluster).alias("_c"), F.col(lat).alias("lat"),
-                                       F.col(lon).alias("lon"))
-                       .withColumn("_pid", F.monotonically_increasing_id()))
-    stats = materialize(cluster_stats(base, "_c", "lat", "lon").select(
-        F.col("_c"), F.col("n"), (F.col("s_lat") / F.col("n")).alias("m_lat"),
-        (F.col("s_lon") / F.col("n")).alias("m_lon"), (F.col("s_sq") / F.col("n")).alias("q")))
-    count = stats.count()
-    if count < 2:
-        return spark.createDataFrame([(None, count)], "silhouette double, clusters bigint")
-    spread = F.col("q") - F.col("m_lat") ** 2 - F.col("m_lon") ** 2
-    centres = stats.select(F.col("_c").alias("id"), F.col("m_lat").alias("lat"),
-                           F.col("m_lon").alias("lon"), spread.alias("w"))
-    own = stats.select("_c", F.col("n").alias("own_n"), F.col("m_lat").alias("own_lat"),
-                       F.col("m_lon").alias("own_lon"), spread.alias("own_w"))
-    with_b = nearest_weighted(base, centres, ["_pid"], own="_c", inline_limit=inline_limit)
-    scored = with_b.join(broadcast_if_small(own, count), "_c")
-    a = F.greatest((F.col("lat") - F.col("own_lat")) ** 2 + (F.col("lon") - F.col("own_lon")) ** 2
-                   + F.col("own_w"), F.lit(0.0))
-    b = F.greatest(F.col("best_value"), F.lit(0.0))
-    s = F.when(F.col("own_n") <= 1, F.lit(0.0)).otherwise(
-        F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0)))
+    points = materialize(assigned.select(F.col(cluster).alias("_own"), "lat", "lon"))
+    stats = materialize(cluster_stats(points, "_own"))
+    sizes = stats.agg(F.count("*").alias("clusters"), F.sum("n").alias("n")).first()
+    if sizes.clusters < 2:
+        return assigned.sparkSession.createDataFrame(
+            [(None, sizes.clusters, sizes.n or 0)],
+            "silhouette double, clusters bigint, points bigint")
+    keyed, lists, keys = reachable_centres(points, stats.drop("n"), "_own")
+    own = stats.select(F.col("id").alias("_own"), *[F.col(c).alias(f"own_{c}")
+                                                    for c in ("n", "lat", "lon", "w")])
+    lists = materialize(lists.join(broadcast_if_small(own, sizes.clusters), "_own"))
+    scored = keyed.join(broadcast_if_small(lists, lists.count(), BROADCAST_LISTS), keys)
+    n = F.col("own_n")
+    a = (F.col("lat") - F.col("own_lat")) ** 2 + (F.col("lon") - F.col("own_lon")) ** 2 \
+        + F.col("own_w")
+    a = a if count_self else a * n / (n - 1)
+    b = nearest(F.col("_near"), F.col("_own"))["v"]
+    s = F.when(n > 1, F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))).otherwise(0.0)
     return scored.agg(F.avg(s).alias("silhouette")).select(
-        "silhouette", F.lit(count).cast("bigint").alias("clusters"))
+        "silhouette", F.lit(sizes.clusters).cast("bigint").alias("clusters"),
+        F.lit(sizes.n).cast("bigint").alias("points"))

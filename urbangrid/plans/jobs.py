@@ -8,6 +8,7 @@ shared checkpoint folder and return the stored table read back.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -372,7 +373,7 @@ def nearest_centre_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Transition cells tagged with the nearest window-middle centre."""
     centres = I.window_centres(spark, root).select(
         F.col("center_id").alias("id"), "lat", "lon", F.lit(0.0).alias("w"))
-    tagged = nearest_weighted(I.rule_transitions(spark, root), centres, PIXEL_KEY)
+    tagged = nearest_weighted(I.rule_transitions(spark, root), centres)
     return tagged.select(*PIXEL_KEY, "lat", "lon", F.col("best_id").alias("center_id"),
                          F.col("best_value").alias("distance"))
 
@@ -427,7 +428,15 @@ def centre_report_files(spark: SparkSession, root: str) -> DataFrame:
 def silhouette_standin(spark: SparkSession, root: str) -> DataFrame:
     """Silhouette of the transition cells grouped by window."""
     cells = I.rule_transitions(spark, root).withColumn("center_id", F.col("tile_id"))
-    return K.silhouette(cells)
+    return K.silhouette(cells).select("silhouette", "clusters")
+
+
+def silhouette_many_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Silhouette of all feature cells grouped by their 1 km block, thousands of clusters.
+
+    A cell's mean distance within its block is taken over the other cells only.
+    """
+    return K.silhouette(I.features(spark, root), "grid_id", count_self=False)
 
 
 def model_grades(spark: SparkSession, root: str) -> DataFrame:
@@ -627,9 +636,13 @@ def sprawl_centres(spark: SparkSession, root: str, k: int = 15, seed: int = 42,
     """Growth centres of the sprawl table, fitted once and stored as a report file.
 
     The stored file keeps full precision; later callers (ranking, report card,
-    map) reuse it instead of refitting.
+    map) reuse it instead of refitting. Its name carries the version of the
+    sprawl table, so a rewritten table gets centres of its own.
     """
-    path = workspace(spark, root, "reports", "growth_centres")
+    sprawl = stored_sprawl(spark, root)
+    # Every write gives the table's files new names.
+    version = hashlib.sha1("".join(sorted(sprawl.inputFiles())).encode()).hexdigest()[:12]
+    path = workspace(spark, root, "reports", f"growth_centres_{version}")
     if not refit:
         try:
             rows = read_report_csv(spark, path, CENTRE_FILE_SCHEMA).orderBy("center_id").collect()
@@ -637,8 +650,7 @@ def sprawl_centres(spark: SparkSession, root: str, k: int = 15, seed: int = 42,
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
-    centres = _centres(stored_sprawl(spark, root),
-                       k, seed, order=[*PIXEL_KEY, "future_population"])
+    centres = _centres(sprawl, k, seed, order=[*PIXEL_KEY, "future_population"])
     write_report_csv(_centre_frame(spark, centres), path, ["center_id"])
     return centres
 

@@ -1,4 +1,5 @@
-"""Jobs for planners: settlements, map tiles, and a grid that agrees with the census."""
+"""Jobs for planners: settlements, map tiles, catchments of growth centres, a grid that agrees
+with the census, and a classifier tuned to find towns."""
 
 from __future__ import annotations
 
@@ -7,7 +8,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbangrid.operators.layout import materialize
+from urbangrid.functions.draws import uniform_draw
+from urbangrid.operators import classify
+from urbangrid.operators.cells import PIXEL_KEY
+from urbangrid.operators.layout import canonical_layout, materialize
+from urbangrid.operators.reach import catchments
 from urbangrid.operators.settlements import map_tiles, settlement_growth
 from urbangrid.plans import inputs, jobs
 from urbangrid.session import workspace
@@ -44,3 +49,37 @@ def census_calibrated_cells(spark: SparkSession, root: str, rate: float = 0.024,
     write_table(cells.select("tile_id", "px_row", "px_col", "lat", "lon", "population",
                              scaled.alias("calibrated_population")), path)
     return spark.read.parquet(path)
+
+
+def centre_catchment_population(spark: SparkSession, root: str,
+                                radii: tuple[int, ...] = (10, 25, 50)) -> DataFrame:
+    """Cells and people within some km of each growth centre, now and in 2030."""
+    centres = materialize(jobs.stored_ranking(spark, root).select(
+        "center_id", F.round("center_lat", 4).alias("center_lat"),
+        F.round("center_lon", 4).alias("center_lon")))
+    return catchments(inputs.grown(spark, root), centres, radii)
+
+
+TUNED_MODEL_DIR = "urban_forest_tuned"
+
+
+def urban_classifier_tuning(spark: SparkSession, root: str,
+                            settings: tuple[int, ...] = (32, 256, 1024), folds: int = 5,
+                            seed: int = 42) -> DataFrame:
+    """Forest settings compared on raster windows that they were not fitted on.
+
+    Neighbouring cells resemble each other, so a window lies whole in one fold. The best
+    setting is fitted again on all cells and saved, replacing an earlier tuned model.
+    """
+    fold = F.floor(uniform_draw("tuning_folds", seed, "tile_id") * folds).cast("int")
+    cells = materialize(inputs.features(spark, root).select(
+        *PIXEL_KEY, *classify.FEATURES, "is_urban", fold.alias("fold")))
+    laid = materialize(canonical_layout(cells, PIXEL_KEY))
+    result = materialize(classify.choose_setting(
+        classify.compare_settings(laid, settings, folds, seed)))
+    if not laid.isEmpty():
+        chosen = result.where("chosen").first()
+        log.info("chosen settings: %s", chosen)
+        classify.save_model(classify.train_classifier(laid, max_bins=chosen.max_bins, seed=seed),
+                            workspace(spark, root, TUNED_MODEL_DIR))
+    return result
