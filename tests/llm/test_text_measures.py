@@ -10,7 +10,8 @@ import pytest
 from tests.llm.brute import WORD
 from urbangrid.llm import queries
 from urbangrid.llm.quality import keep_good_documents, quality_report
-from urbangrid.llm.token_counts import encoder, read_vocabulary, section_token_counts
+from urbangrid.llm.token_counts import (encode, encoder, read_vocabulary,
+                                        section_token_counts)
 from urbangrid.llm.url_filter import judge_urls
 
 PROSE = ("The ferry left the harbour before sunrise and carried mail, timber and nine "
@@ -150,3 +151,14 @@ def test_section_tokens(spark, ranks):
         for part in row.sections:
             low, high = (len(text[:k].encode()) for k in (part.start, part.end))
             assert part.n_tokens == sum(low <= s < high for s in starts)
+
+
+def test_long_runs_of_blanks():
+    ranks = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoding, _ = encoder(ranks)
+    for text in ("a   b", "\n\n\n\nword", "    ", "x \u00a0\u2003 \n\n(y)  \x1c  \x1d z\t\t\tq",
+                 "   12   \n   .   end   "):
+        assert encode(encoding, ranks, text, 2).tolist() == encoding.encode_ordinary(text)
+    for blank in " \n":
+        tokens = encode(encoding, ranks, blank * 1_000_000 + "word")
+        assert encoding.decode(tokens.tolist()) == blank * 1_000_000 + "word"

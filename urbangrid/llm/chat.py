@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from urbangrid.llm.token_counts import encoder
+from urbangrid.llm.token_counts import encode, encoder
 from urbangrid.operators.layout import materialize
 from urbangrid.session import checkpoint_root
 
@@ -101,7 +101,7 @@ def _prefix_sums(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         encoding, _ = encoder(shared.value)
-        return texts.map(lambda x: len(encoding.encode_ordinary(x)) + MARK_TOKENS)
+        return texts.map(lambda x: len(encode(encoding, shared.value, x)) + MARK_TOKENS)
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     counted = materialize(turns.select(

@@ -58,12 +58,19 @@ def line_token_counts(spark: SparkSession, root: str, vocabulary: str | None = N
     return section_token_counts(read_table(spark, root, "documents"), read_vocabulary(path))
 
 
-def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``domain, text`` of the labelled documents: toxic, good or plain."""
+def labelled_domains(documents: DataFrame, labels: DataFrame,
+                     max_rows: int = 50_000) -> DataFrame:
+    """``domain, text`` of labelled documents: toxic, good or plain.
+
+    Of more than ``max_rows`` labels about as many are taken, picked by the hash of the id.
+    Only their ids go to the documents, so that no text is shuffled.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(
         F.col("quality") == 0, "plain")
-    return documents.select("doc_id", "text").join(labels, "doc_id").select(
-        domain.alias("domain"), "text")
+    known = labels.select("doc_id", domain.alias("domain")).where("domain is not null")
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1))) < max_rows
+    return documents.select("doc_id", "text").join(
+        F.broadcast(known.where(picked)), "doc_id").select("domain", "text")
 
 
 def domain_mixing_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ Three kinds of span are secrets by their form alone: values assigned to names su
 weak: a login name, a random-looking word or an address may be anything. They are
 reported only together. Every identifier opens a scope of nearby text; an interval join
 finds the secrets and endpoints that begin inside it, and a scope without a secret
-reports nothing.
+reports nothing. The parts must be separate: characters of the identifier or of an address
+are no secret.
 """
 
 from __future__ import annotations
@@ -109,10 +110,16 @@ def _report(parts: DataFrame, reach: int) -> DataFrame:
     scopes = spans.where(F.col("kind").isin(*IDENTIFIERS)).select(
         "row", F.struct("kind", "start", "end").alias("identifier"),
         (F.col("start") - reach).alias("low"), (F.col("end") + reach).alias("high"))
-    linked = _inside(scopes, spans.where(F.col("kind").isin(*SECRETS)), reach)
+    addresses = spans.where("kind = 'endpoint'")
+    secrets = spans.where(F.col("kind").isin(*SECRETS))
+    addressed = _inside(addresses.select("row", F.col("start").alias("low"), F.col("end").alias("high")),
+                        secrets, reach).select("row", "kind", "start").distinct()
+    apart = "start >= identifier.end or end <= identifier.start"
+    linked = _inside(scopes, secrets.join(addressed, ["row", "kind", "start"], "left_anti").select(
+        *spans.columns), reach).where(apart)
     complete = scopes.join(linked.select("row", "identifier").distinct(),
                            ["row", "identifier"], "left_semi")
-    ends = _inside(complete, spans.where("kind = 'endpoint'"), reach)
+    ends = _inside(complete, addresses, reach).where(apart)
     weak = linked.union(ends).select("row", "doc_id", "kind", "start", "end").union(
         linked.select("row", "doc_id", "identifier.*")).where(F.col("kind").isin(*WEAK))
     return base.union(weak.distinct())

@@ -10,6 +10,7 @@ the sections' counts always add up to the document's.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +25,30 @@ from urbangrid.llm.text import pieces, text_bytes
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
+#: Blank characters of the split pattern. Its look ahead fails on a million of them in a row.
+BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
+LONG_RUN = 100_000
+
+
+def encode(encoding: tiktoken.Encoding, ranks: dict[bytes, int], text: str,
+           long_run: int = LONG_RUN) -> np.ndarray:
+    """The tokens of a whole text, which may hold runs of blanks of any length.
+
+    The split pattern takes a run as one piece, without its last blank if other text
+    follows. Long runs are cut out by that rule and encoded as the pieces that they are.
+    """
+    cuts = []
+    if len(text) >= long_run:
+        cuts = [(run.start(), run.end() - (run.end() < len(text)))
+                for run in BLANKS.finditer(text) if run.end() - run.start() >= long_run]
+    tokens, at = [], 0
+    for start, end in cuts:
+        whole = tiktoken.Encoding("piece", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        tokens += [encoding.encode_to_numpy(text[at:start], disallowed_special=()),
+                   whole.encode_to_numpy(text[start:end], disallowed_special=())]
+        at = end
+    return np.concatenate([*tokens, encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """Ranks of a byte-pair vocabulary file: a base64 token and its rank per line."""
@@ -59,21 +84,22 @@ def section_token_counts(docs: DataFrame, ranks: dict[bytes, int],
         encoding, lengths = encoder(shared.value)
         for batch in batches:
             for piece in pieces(batch, "text"):
-                yield _count_piece(piece, mark, encoding.encode_to_numpy, lengths)
+                yield _count_piece(
+                    piece, mark, lambda text: encode(encoding, shared.value, text), lengths)
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         count, f"doc_id {kind}, n_tokens long, "
                "sections array<struct<start: long, end: long, n_tokens: long>>")
 
 
-def _count_piece(piece: pa.RecordBatch, mark: bytes, encode: Callable[..., np.ndarray],
+def _count_piece(piece: pa.RecordBatch, mark: bytes, encode_text: Callable[[str], np.ndarray],
                  lengths: np.ndarray) -> pa.RecordBatch:
     data, offsets = text_bytes(piece.column("text"))
     total, starts, ends, counts = [], [], [], []
     for at, stop in zip(offsets, offsets[1:]):
         own = data[at:stop]
         text = own.tobytes()
-        tokens = encode(text.decode(), disallowed_special=())
+        tokens = encode_text(text.decode())
         edges = _section_edges(text, mark)
         places = np.cumsum(lengths[tokens]) - lengths[tokens]
         characters = np.concatenate(([0], np.cumsum((own & 0xC0) != 0x80)))[edges]
