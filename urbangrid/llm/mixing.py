@@ -48,7 +48,10 @@ def fit_domains(labelled: DataFrame, domains: Sequence[str], max_rows: int = 50_
     counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary,
                               minDF=float(min(least_rows, found)), binary=True).fit(ready)
     model = LogisticRegression(family="multinomial", regParam=2e-3, elasticNetParam=1.0,
-                               maxIter=25, tol=1e-4).fit(counter.transform(ready))
+                               maxIter=25, tol=1e-4).fit(
+        # A few partitions send their gradients straight to the driver at every step; more
+        # would shuffle them first, in proportion to the number of partitions.
+        counter.transform(ready).coalesce(4))
     return PipelineModel([counter, model])
 
 
