@@ -2,9 +2,13 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from urbangrid.sources.clean_table import merge_windows, read_clean_table
+from urbangrid.plans import inputs
+from urbangrid.sources import clean_table
+from urbangrid.sources.clean_table import lay_out_pixels, merge_windows, read_clean_table
+from urbangrid.streaming.tile_stream import start_clean_cell_stream
 
 SCHEMA = ("tile_id long, px_row int, px_col int, lon double, lat double, population double, "
           "year int")
@@ -47,3 +51,53 @@ def test_window_replaced_and_emptied(spark):
     left = read_clean_table(spark, target)
     assert left.filter(F.col("tile_id") == 2).count() == 0
     assert left.count() == 1
+
+
+def test_stopped_merge_leaves_the_old_table(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="run-") + "/t"
+    merge_windows(spark, target, _cells(spark, 1, 3), _windows(spark, 1), buckets=2)
+    before = _rows(spark, target)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(clean_table, "publish_text", stop)
+        with pytest.raises(RuntimeError):
+            merge_windows(spark, target, _cells(spark, 1, 5, value=2.0), _windows(spark, 1))
+    assert _rows(spark, target) == before
+    merge_windows(spark, target, _cells(spark, 1, 5, value=2.0), _windows(spark, 1))
+    assert len(_rows(spark, target)) == 5
+
+
+def test_a_merge_that_another_one_overtook_fails(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="run-") + "/t"
+    merge_windows(spark, target, _cells(spark, 1, 3), _windows(spark, 1))
+    old = clean_table._manifest(spark, target)
+    merge_windows(spark, target, _cells(spark, 2, 2), _windows(spark, 2))
+    before = _rows(spark, target)
+    with monkeypatch.context() as patch:
+        patch.setattr(clean_table, "_manifest", lambda *_: old)
+        with pytest.raises(Exception, match="exist"):
+            merge_windows(spark, target, _cells(spark, 3, 4), _windows(spark, 3))
+    assert _rows(spark, target) == before
+
+
+def test_missing_table_is_empty(spark):
+    assert read_clean_table(spark, tempfile.mkdtemp(prefix="run-")).count() == 0
+
+
+def test_window_delivered_again_is_stored_once(spark, data_dir):
+    root, run = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-")
+    tiles = spark.read.parquet(f"{root}/raster_tiles.parquet").orderBy("tile_id").limit(6)
+    pixels = lay_out_pixels(spark.read.parquet(f"{root}/raster_pixels.parquet"), f"{run}/pixels")
+    for _ in range(2):
+        tiles.coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        start_clean_cell_stream(spark, f"{run}/landing", pixels, f"{run}/cells",
+                                f"{run}/checkpoint", tiles.schema).awaitTermination()
+    got = read_clean_table(spark, f"{run}/cells")
+    want = inputs.clean(spark, root).join(tiles.select("tile_id"), "tile_id", "left_semi")
+    assert got.count() == want.count() > 0 and got.exceptAll(want.select(*got.columns)).isEmpty()
+    window = tiles.first().tile_id
+    plan = clean_table.pixels_of(pixels, [window])._jdf.queryExecution().executedPlan().toString()
+    assert "tile_bucket#" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -1,34 +1,46 @@
-"""Per-window merge into the stored clean-cell table.
-
-The table is partitioned by a hash bucket of ``tile_id``, so replacing a set
-of windows rewrites only the buckets that hold them, and a window holding a
-third of all cells still spreads over many files. A merge deletes every row
-of the batch's windows and inserts the batch's cells; the merged buckets are
-checkpointed first (the write must not read the files it replaces) and then
-replace their old versions in one dynamic-overwrite job.
+"""The stored clean-cell table, in versions that are published at once.
+
+Cells lie in folders by a hash bucket of ``tile_id``. Files are never changed: a merge
+writes the buckets of its windows to a new folder and then publishes a manifest that names,
+for each bucket, the folder that holds it now. Publishing is one rename, so readers see the
+table before the merge or after it, and a merge that stops at any point leaves the old one.
+Two merges at once can't lose rows: the one that publishes later fails. Folders of earlier
+versions stay until the user clears them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbangrid.operators.cells import CLEAN_COLUMNS
+from urbangrid.sources.files import matching_paths, publish_text, read_text
 
 BUCKET = "tile_bucket"
+SCHEMA = ("tile_id bigint, px_row int, px_col int, lon double, lat double, population double, "
+          "year int")
 
 
-def bucket_of(buckets: int):
+def bucket_of(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col("tile_id")), F.lit(buckets)).cast("int")
 
 
-def _existing(spark: SparkSession, target: str):
-    try:
-        return spark.read.parquet(target)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def _manifest(spark: SparkSession, target: str) -> tuple[int, dict]:
+    """Number and content of the newest manifest; 0 and nothing for a new table."""
+    found = matching_paths(spark, f"{target}/manifests", "v*.json", recursive=False)
+    if not found:
+        return 0, {}
+    return int(found[-1].rsplit("/v", 1)[1][:-5]), json.loads(read_text(spark, found[-1]))
+
+
+def _read(spark: SparkSession, target: str, folders: dict[str, str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], SCHEMA)
+    return spark.read.schema(SCHEMA).parquet(*[
+        f"{target}/{folder}/{BUCKET}={bucket}" for bucket, folder in sorted(folders.items())])
 
 
 def merge_windows(spark: SparkSession, target: str, batch_cells: DataFrame,
@@ -36,26 +48,48 @@ def merge_windows(spark: SparkSession, target: str, batch_cells: DataFrame,
     """Replace the stored rows of ``batch_windows`` with ``batch_cells``.
 
     ``batch_windows`` lists every window of the batch, including those left
-    with no cells, so their old rows are removed too.
+    with no cells, so their old rows are removed too. ``buckets`` sets the number of
+    buckets of a new table; later merges keep it.
     """
-    fresh = batch_cells.select(*CLEAN_COLUMNS).withColumn(BUCKET, bucket_of(buckets))
-    ids = batch_windows.select("tile_id").distinct().withColumn(BUCKET, bucket_of(buckets))
-    affected = sorted(r[BUCKET] for r in ids.select(BUCKET).distinct().collect())
-    existing = _existing(spark, target)
-    if existing is None:
-        fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        return
-    kept = (existing.filter(F.col(BUCKET).isin(affected))
-            .join(ids.select("tile_id"), "tile_id", "left_anti"))
-    merged = kept.select(*CLEAN_COLUMNS, BUCKET).unionByName(fresh).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-    present = {r[BUCKET] for r in merged.select(BUCKET).distinct().collect()}
-    emptied = [b for b in affected if b not in present]
-    for b in emptied:
-        (spark.createDataFrame([], merged.drop(BUCKET).schema)
-         .write.mode("overwrite").parquet(f"{target}/{BUCKET}={b}"))
+    version, state = _manifest(spark, target)
+    state = state or {"buckets": buckets, "folders": {}}
+    bucket = bucket_of(state["buckets"])
+    ids = batch_windows.select("tile_id").distinct()
+    touched = {str(row[0]) for row in ids.select(bucket).distinct().collect()}
+    old = {k: folder for k, folder in state["folders"].items() if k in touched}
+    kept = _read(spark, target, old).join(ids, "tile_id", "left_anti")
+    merged = batch_cells.select(*CLEAN_COLUMNS).unionByName(kept).withColumn(BUCKET, bucket)
+    # Rebalancing writes few files for a small bucket and splits one with a large window.
+    folder = f"data/{uuid.uuid4().hex}"
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{target}/{folder}")
+    written = {path.rsplit("=", 1)[1] for path in matching_paths(
+        spark, f"{target}/{folder}", f"{BUCKET}=*", recursive=False)}
+    folders = {k: v for k, v in state["folders"].items() if k not in touched}
+    publish_text(spark, f"{target}/manifests/v{version + 1:012d}.json", json.dumps(
+        {"buckets": state["buckets"], "folders": folders | dict.fromkeys(written, folder)}))
 
 
 def read_clean_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*CLEAN_COLUMNS)
+    """The newest published version."""
+    return _read(spark, target, _manifest(spark, target)[1].get("folders", {})).select(
+        *CLEAN_COLUMNS)
+
+
+def lay_out_pixels(pixels: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+    """Store a pixel table by the bucket of its window, so that jobs open only those they need.
+
+    Returns the stored table, with the bucket in a column of its own.
+    """
+    pixels.withColumn(BUCKET, bucket_of(buckets)).hint("rebalance", BUCKET).write.partitionBy(
+        BUCKET).parquet(path)
+    return pixels.sparkSession.read.parquet(path)
+
+
+def pixels_of(pixels: DataFrame, windows: list[int], buckets: int = 64) -> DataFrame:
+    """The pixels of some windows; of a table laid out by bucket only their files are read."""
+    own = pixels.where(F.col("tile_id").isin(windows))
+    if BUCKET not in pixels.columns:
+        return own
+    ids = pixels.sparkSession.createDataFrame([(x,) for x in windows], "tile_id long")
+    held = [row[0] for row in ids.select(bucket_of(buckets)).distinct().collect()]
+    return own.where(F.col(BUCKET).isin(held)).drop(BUCKET)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
 
@@ -35,6 +36,32 @@ def matching_paths(spark: SparkSession, root: str, pattern: str, recursive: bool
     return sorted(found)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    place, files = _file_system(spark, path)
+    stream = files.open(place)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears under its name only when it is complete.
+
+    Fails if the file exists, so of two writers only one succeeds. The storage must rename
+    files atomically, as HDFS and local disks do.
+    """
+    draft, files = _file_system(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = files.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+    context.rename(draft, hadoop.Path(path), spark.sparkContext._gateway.new_array(
+        getattr(hadoop, "Options$Rename"), 0))
+
+
 def _file_system(spark: SparkSession, path: str):
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place, place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

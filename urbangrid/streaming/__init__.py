@@ -1,5 +1,5 @@
 """Incremental cleaning of raster windows as their metadata files land."""
 
-from urbangrid.streaming.tile_stream import read_stream_table, start_clean_cell_stream
+from urbangrid.streaming.tile_stream import start_clean_cell_stream
 
-__all__ = ["read_stream_table", "start_clean_cell_stream"]
+__all__ = ["start_clean_cell_stream"]

@@ -4,10 +4,10 @@ Window metadata rows land as Parquet files in a landing folder. A file
 stream picks them up in arrival order, however late a window arrives (there
 is no event-time cut-off: a late window is still a window to clean). Each
 micro-batch cleans its windows' pixels exactly as the batch job does and
-writes them to the batch's own partition of the output, in overwrite mode:
-the checkpoint's offset log fixes which files a batch holds, so a batch
-replayed after a failure rewrites the same partition and no window is lost
-or written twice across stops and restarts.
+merges them into the stored table, where they replace any earlier cells of the
+same windows. So neither a batch replayed after a failure nor a window that
+is delivered again is stored twice. With a pixel table laid out by window
+bucket, a batch reads only its own windows' files.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from urbangrid.operators.cells import CLEAN_COLUMNS, clean_cells
+from urbangrid.operators.cells import clean_cells
 from urbangrid.operators.layout import broadcast_if_small
+from urbangrid.sources.clean_table import merge_windows, pixels_of
 
 
 def start_clean_cell_stream(spark: SparkSession, landing: str, pixels: DataFrame, target: str,
@@ -34,17 +35,13 @@ def start_clean_cell_stream(spark: SparkSession, landing: str, pixels: DataFrame
         ids = [r["tile_id"] for r in batch.select("tile_id").distinct().collect()]
         if not ids:
             return
-        own_pixels = pixels.filter(F.col("tile_id").isin(ids))
-        cells = clean_cells(own_pixels, broadcast_if_small(batch, len(ids)))
-        cells.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        latest = batch.groupBy("tile_id").agg(
+            F.max_by(F.struct(*batch.columns), "ingested_at").alias("window")).select("window.*")
+        cells = clean_cells(pixels_of(pixels, ids), broadcast_if_small(latest, len(ids)))
+        merge_windows(spark, target, cells, latest)
 
     writer = (windows.writeStream.foreachBatch(clean_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
-
-
-def read_stream_table(spark: SparkSession, target: str) -> DataFrame:
-    """The clean-cell table written by the stream, without its batch column."""
-    return spark.read.parquet(target).select(*CLEAN_COLUMNS)
