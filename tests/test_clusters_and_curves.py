@@ -78,7 +78,7 @@ def test_silhouette_is_null_for_one_cluster(spark):
 
 def test_density_curve_matches_numpy_and_integrates_to_one(spark):
     rng = np.random.default_rng(7)
-    v = np.concatenate([rng.exponential(1.0, 3000), [0.0, 0.0, 5.5]])
+    v = np.concatenate([rng.exponential(1.0, 3000), [0.0, 0.0, 5.5, 40.0]])
     df = spark.createDataFrame([(float(x),) for x in v], "density_score double")
     got = R.density_curve(df).toPandas().sort_values("point_index")
     n, h = len(v), v.std(ddof=1) * len(v) ** (-0.2)

@@ -1,9 +1,8 @@
 """Tables behind the charts, the dashboard and the map.
 
-Year series explode a bounded list of years against one aggregation pass;
-the density curve evaluates its Gaussian kernel only where it is not
-negligible and sums per grid point map-side, so no row is paired with every
-grid point and the result is at most the number of points.
+Year series explode a bounded list of years against one aggregation pass. The density
+curve sums a few powers of the values per narrow bin, from which the kernel sum follows at
+any point, so no value is paired with the points of the curve.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from numpy.polynomial.hermite_e import herme2poly
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,8 @@ from urbangrid.functions.numbers import growth_factor
 from urbangrid.operators.layout import materialize
 
 YEARS = (1998, 2017, 2022, 2030)
+#: Bins per bandwidth and powers summed per bin, for an error below 1e-11 of a kernel's height.
+BINS_PER_BANDWIDTH, MOMENTS = 2, 12
 
 
 def year_status(year: Column | str, base_year: int = 2020):
@@ -65,8 +67,14 @@ def density_curve(values: DataFrame, column: str = "density_score", points: int
     """Gaussian kernel density estimate on an evenly spaced grid.
 
     Bandwidth ``h = stddev_samp * n ** (-1/5)``; the grid runs from
-    ``min - cut*h`` to ``max + cut*h``. Equal values are counted first, and every
-    value contributes to every grid point. Empty when fewer than two values or all are equal.
+    ``min - cut*h`` to ``max + cut*h``. Every value contributes to every grid point. Empty
+    when fewer than two values or all are equal.
+
+    With t and s the distances of a grid point and of a value from the middle of the value's
+    bin, in bandwidths, the kernel ``exp(-(t - s)^2 / 2)`` equals ``exp(-t^2 / 2)`` times the sum
+    over k of ``s^k / k! * He_k(t)`` (Hermite polynomials). Cramer's bound on these and
+    ``|s| <= 1/4`` limit what is left out after 12 terms to ``1.1 * sum(4^-k / sqrt(k!))`` for
+    k from 12, which is 4e-12.
     """
     spark = values.sparkSession
     empty = spark.createDataFrame([], "point_index int, x double, density double")
@@ -79,13 +87,21 @@ def density_curve(values: DataFrame, column: str = "density_score", points: int
     h = sd * n ** (-0.2)
     x0, x1 = st["lo"] - cut * h, st["hi"] + cut * h
     step = (x1 - x0) / (points - 1)
-    equal = values.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(
-        F.count("*").alias("times"))
-    every = equal.select("v", "times", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
-                         .alias("point_index"))
-    x = F.lit(x0) + F.col("point_index") * F.lit(step)
-    kernel = F.exp(-0.5 * ((x - F.col("v")) / F.lit(h)) ** 2)
-    sums = every.groupBy("point_index").agg(F.sum(F.col("times") * kernel).alias("k"))
+    width = h / BINS_PER_BANDWIDTH
+    bin_ = F.floor((F.col(column) - F.lit(st["lo"])) / F.lit(width))
+    middle = F.lit(st["lo"]) + (F.col("bin") + 0.5) * F.lit(width)
+    s = (F.col(column) - middle) / F.lit(h)
+    bins = values.where(F.col(column).isNotNull()).withColumn("bin", bin_).groupBy("bin").agg(
+        *[F.sum(s ** k).alias(f"m{k}") for k in range(MOMENTS)])
+    every = bins.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"))
+    t = (F.lit(x0) + F.col("point_index") * F.lit(step) - middle) / F.lit(h)
+    terms = []
+    for k in range(MOMENTS):
+        powers = herme2poly([0] * k + [1 / math.factorial(k)])
+        terms.append(F.col(f"m{k}") * sum((F.lit(float(c)) * F.col("t") ** j
+                                           for j, c in enumerate(powers) if c), F.lit(0.0)))
+    kernel = F.exp(-0.5 * F.col("t") ** 2) * sum(terms, F.lit(0.0))
+    sums = every.withColumn("t", t).groupBy("point_index").agg(F.sum(kernel).alias("k"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("point_index"))
     norm = F.lit(1.0 / (n * h * math.sqrt(2 * math.pi)))
     return (grid.join(sums, "point_index", "left")
