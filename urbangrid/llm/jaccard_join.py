@@ -11,6 +11,10 @@ ordered by how often the corpus holds them, and two documents that link must sha
 among the first few of each. Documents with equal token sets are joined once, through
 the one with the least id. No list of a token's documents is ever gathered, and pairs
 inside a group of near copies are not enumerated.
+
+Unions and first comparisons work on sketches: bitmaps with a few bits for each token of a
+set. Different tokens can share a bit, so a sketch can hide a difference but never makes
+one up, and no similar pair is lost. Only pairs that pass are compared on their full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from urbangrid.operators.components import connected_components
 from urbangrid.operators.layout import broadcast_if_small, materialize, materialize_columns
 from urbangrid.session import checkpoint_root
 
+SKETCH_BITS = 4
+
 
 def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5,
                           count_bits: int = 18, group_size: int = 32) -> DataFrame:
@@ -53,13 +59,17 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5,
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = spark.sparkContext.broadcast(_token_counts(docs, width, count_bits))
     found = docs.mapInArrow(lambda batches: _profiles(batches, width, percent, counts.value),
-                            "doc_id long, n_shingles long, digest binary, rare array<long>")
+                            "doc_id long, n_shingles long, digest binary, sketch binary, "
+                            "rare array<long>")
     # The rare tokens are found a second time below, as they are too large to store.
     profiles = materialize(found.drop("rare"))
     filled = profiles.where("n_shingles > 0 and doc_id is not null")
-    equal = filled.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("n"))
+    sketches = filled.select("doc_id", "n_shingles", "sketch")
+    equal = materialize(filled.groupBy("digest").agg(
+        F.min("doc_id").alias("doc"), F.count("*").alias("n")).where("n > 1").drop("n"))
     copies = materialize(filled.select("doc_id", "digest").join(
-        equal.where("n > 1"), "digest").where("doc_id <> doc").select("doc_id", "digest", "doc"))
+        broadcast_if_small(equal, equal.count()), "digest").where("doc_id <> doc").select(
+        "doc_id", "digest", "doc"))
     single = found.where("n_shingles > 0 and doc_id is not null").join(
         broadcast_if_small(copies.select("doc_id", "digest"), copies.count()),
         ["doc_id", "digest"], "left_anti")
@@ -68,10 +78,10 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5,
     other = F.col("leader")
     leaders = materialize(shared.where(_may_link(percent, other.size, other.place)).select(
         "doc", other.doc.alias("other")).where("doc <> other").distinct())
-    near = materialize(_linked(leaders, _token_sets(docs, leaders, width), percent))
+    near = materialize(_linked(docs, leaders, sketches, width, percent))
     groups = _groups(shared, near, group_size)
     meetings = materialize(_meetings(shared, groups, percent))
-    more = materialize(_open_groups(docs, meetings, groups, width, percent))
+    more = materialize(_open_groups(docs, meetings, groups, sketches, width, percent))
 
     links = near.union(more).union(copies.select("doc_id", "doc"))
     parts = connected_components(links.toDF("a", "b"))
@@ -126,7 +136,7 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def _profiles(batches, width: int, percent: int, counts: np.ndarray):
-    """Each document's set size, a digest of its set, and its rarest tokens.
+    """Each document's set size, a digest and a sketch of its set, and its rarest tokens.
 
     A document of n tokens shares at least ``percent`` of them with any document that it
     links to, so one of its first n - ceil(n * percent / 100) + 1 tokens is shared.
@@ -140,8 +150,28 @@ def _profiles(batches, width: int, percent: int, counts: np.ndarray):
         digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
         yield pa.RecordBatch.from_arrays(
             [piece.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
-             pa.array(digests, pa.binary()), _lists(rare)],
-            ["doc_id", "n_shingles", "digest", "rare"])
+             pa.array(digests, pa.binary()), pa.array(map(_sketch, sets), pa.binary()),
+             _lists(rare)],
+            ["doc_id", "n_shingles", "digest", "sketch", "rare"])
+
+
+def _sketch(tokens: np.ndarray) -> bytes:
+    """A bitmap with at least ``SKETCH_BITS`` bits for each token, a power of two in all."""
+    bits = np.zeros(1 << max(6, (SKETCH_BITS * len(tokens) - 1).bit_length()), bool)
+    bits[_bucket(tokens, len(bits))] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _same_length(sketches: list[bytes]) -> list[np.ndarray]:
+    """The sketches as bytes, the longer ones folded to the shortest one's length."""
+    size = min(map(len, sketches))
+    return [np.bitwise_or.reduce(np.frombuffer(x, np.uint8).reshape(-1, size), axis=0)
+            for x in sketches]
+
+
+def _missing(sketch: np.ndarray, other: np.ndarray) -> int:
+    """A number of tokens that the first set surely holds and the other one lacks."""
+    return int(np.bitwise_count(sketch & ~other).sum())
 
 
 def _shared_tokens(single: DataFrame) -> DataFrame:
@@ -167,33 +197,51 @@ def _may_link(percent: int, size, place, own_size=None, own_place=None):
                >= percent * (size + own_size)))
 
 
-def _token_sets(docs: DataFrame, pairs: DataFrame, width: int, short: bool = False) -> DataFrame:
-    """``doc, tokens`` of every document named in ``pairs``.
+def _linked(docs: DataFrame, pairs: DataFrame, sketches: DataFrame, width: int,
+            percent: int) -> DataFrame:
+    """The pairs ``doc, other`` whose exact similarity reaches the limit."""
+    close = materialize(_close(pairs, sketches, percent))
+    sets = _token_sets(docs, close, width)
+    common = F.size(F.array_intersect("tokens", "other_tokens"))
+    return close.join(sets, "doc").join(sets.toDF("other", "other_tokens"), "other").where(
+        common * (100 + percent) >= percent * (F.size("tokens") + F.size("other_tokens"))
+    ).select("doc", "other").distinct()
 
-    With ``short``, only the low 32 bits of each token, for half the space; different
-    tokens can then look equal.
-    """
+
+def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches leave room for the similarity."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for size, sketch, other_size, other_sketch in zip(
+                    *(batch.column(k).to_pylist() for k in range(2, 6))):
+                own, other = _same_length([sketch, other_sketch])
+                common = min(size - _missing(own, other), other_size - _missing(other, own))
+                keep.append(common * (100 + percent) >= percent * (size + other_size))
+            yield batch.select(["doc", "other"]).filter(pa.array(keep, pa.bool_()))
+
+    rows = pairs.count()
+    others = pairs.select("other").distinct()
+    first = sketches.toDF("doc", "size", "sketch").join(broadcast_if_small(pairs, rows), "doc")
+    second = sketches.toDF("other", "other_size", "other_sketch").join(
+        broadcast_if_small(others, rows), "other", "left_semi")
+    return first.join(second, "other").select(
+        "doc", "other", "size", "sketch", "other_size", "other_sketch").mapInArrow(
+        compare, "doc long, other long").distinct()
+
+
+def _token_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``doc, tokens`` of every document named in ``pairs``."""
     wanted = materialize(pairs.select("doc").union(pairs.select("other")).distinct())
     texts = docs.join(broadcast_if_small(wanted, wanted.count()),
                       F.col("doc_id") == F.col("doc"), "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, found in _sets(batches, width):
-            tokens = _lists(found)
-            if short:
-                low = tokens.values.to_numpy().astype(np.int32)
-                tokens = pa.ListArray.from_arrays(tokens.offsets, pa.array(low))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), tokens], ["doc", "tokens"])
-
-    return texts.mapInArrow(sets, f"doc long, tokens array<{'int' if short else 'long'}>")
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _lists(found)],
+                                             ["doc", "tokens"])
 
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``doc, other`` whose exact similarity reaches the limit."""
-    common = F.size(F.array_intersect("tokens", "other_tokens"))
-    return pairs.join(sets, "doc").join(sets.toDF("other", "other_tokens"), "other").where(
-        common * (100 + percent) >= percent * (F.size("tokens") + F.size("other_tokens"))
-    ).select("doc", "other").distinct()
+    return texts.mapInArrow(sets, "doc long, tokens array<long>")
 
 
 def _groups(shared: DataFrame, near: DataFrame, size: int) -> DataFrame:
@@ -230,26 +278,36 @@ def _meetings(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
                     F.col("own_place"))).select("doc", "part", "slot").distinct()
 
 
-def _open_groups(docs: DataFrame, meetings: DataFrame, groups: DataFrame, width: int,
-                 percent: int) -> DataFrame:
-    """Links between documents and members of the groups whose token union allows one.
+def _open_groups(docs: DataFrame, meetings: DataFrame, groups: DataFrame,
+                 sketches: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents and members of the groups whose token union allows one."""
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.bitwise_or.reduce(_same_length(x)).tobytes()
+                    for x in batch.column("sketches").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("part"), batch.column("slot"), pa.array(held, pa.binary())],
+                ["part", "slot", "held"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [100 * _missing(*_same_length([sketch, held])) <= (100 - percent) * size
+                    for size, sketch, held in zip(
+                        *(batch.column(k).to_pylist() for k in range(3, 6)))]
+            yield batch.select(["doc", "part", "slot"]).filter(pa.array(keep, pa.bool_()))
 
-    The unions hold short tokens. Those can hide that a token is missing from a union but
-    never make one missing, so no group is left closed that holds a similar document.
-    """
     key = ["part", "slot"]
+    held = sketches.toDF("doc", "size", "sketch")
     members = materialize(groups.join(meetings.select(*key).distinct(), key, "left_semi"))
-    needed = meetings.select("doc", F.col("doc").alias("other")).union(
-        members.select("doc", "doc"))
-    sets = _token_sets(docs, needed, width, short=True)
-    matrix = members.join(sets, "doc").groupBy(*key).agg(
-        F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("held"))
-    missing = F.size(F.array_except("tokens", "held"))
-    opened = meetings.join(sets, "doc").join(matrix, key).where(
-        100 * missing <= (100 - percent) * F.size("tokens")).select("doc", *key)
+    matrix = held.join(broadcast_if_small(members, members.count()), "doc").groupBy(
+        *key).agg(F.collect_list("sketch").alias("sketches")).mapInArrow(
+        unite, "part long, slot long, held binary")
+    opened = held.join(broadcast_if_small(meetings, meetings.count()), "doc").join(
+        matrix, key).select("doc", *key, "size", "sketch", "held").mapInArrow(
+        compare, "doc long, part long, slot long")
     pairs = materialize(opened.join(members.withColumnRenamed("doc", "other"), key).select(
-        "doc", "other"))
-    return _linked(pairs, _token_sets(docs, pairs, width), percent)
+        "doc", "other").distinct())
+    return _linked(docs, pairs, sketches, width, percent)
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
