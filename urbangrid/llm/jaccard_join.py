@@ -79,7 +79,7 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5,
     leaders = materialize(shared.where(_may_link(percent, other.size, other.place)).select(
         "doc", other.doc.alias("other")).where("doc <> other").distinct())
     near = materialize(_linked(docs, leaders, sketches, width, percent))
-    groups = _groups(shared, near, group_size)
+    groups = _groups(near, group_size)
     meetings = materialize(_meetings(shared, groups, percent))
     more = materialize(_open_groups(docs, meetings, groups, sketches, width, percent))
 
@@ -244,31 +244,39 @@ def _token_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(sets, "doc long, tokens array<long>")
 
 
-def _groups(shared: DataFrame, near: DataFrame, size: int) -> DataFrame:
+def _groups(near: DataFrame, size: int) -> DataFrame:
     """``doc, part, slot``: linked documents, cut into groups of about ``size`` members.
 
-    ``part`` is the component found so far and ``slot`` the group inside it; a document
-    without links is a group of its own.
+    ``part`` is the component found so far and ``slot`` the group inside it. A document that
+    is not listed is a group of its own, with its id as ``part`` and 0 as ``slot``.
     """
-    parts = connected_components(near.toDF("a", "b"))
-    members = shared.select("doc").distinct().join(
-        parts, F.col("doc") == F.col("node"), "left").select(
-        "doc", F.coalesce("component", "doc").alias("part"))
-    sizes = members.groupBy("part").agg(F.ceil(F.count("*") / size).alias("slots"))
-    return materialize(members.join(sizes, "part").select(
-        "doc", "part", F.pmod(F.xxhash64("doc"), "slots").alias("slot")))
+    parts = materialize(connected_components(near.toDF("a", "b")))
+    sizes = parts.groupBy("component").agg(F.ceil(F.count("*") / size).alias("slots"))
+    return materialize(parts.join(sizes, "component").select(
+        F.col("node").alias("doc"), F.col("component").alias("part"),
+        F.pmod(F.xxhash64("node"), "slots").alias("slot")))
 
 
 def _meetings(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Documents and groups of other components that may hold a similar one.
 
-    For each token, the component with most of its documents meets only the others, so
-    a large group of near copies is never paired with itself.
+    Most tokens stay within one component, that of their least document, and are dropped
+    first. For each other token, the component with most of its documents meets only the
+    others, so a large group of near copies is never paired with itself.
     """
-    held = shared.drop("leader").join(groups, "doc")
+    known = groups.count()
+    leaders = groups.select(F.col("doc").alias("lead"), F.col("part").alias("lead_part"))
+    held = shared.withColumn("lead", F.col("leader.doc")).join(
+        broadcast_if_small(groups, known), "doc", "left").join(
+        broadcast_if_small(leaders, known), "lead", "left").select(
+        "token", "doc", "size", "place", F.coalesce("part", "doc").alias("part"),
+        F.coalesce("slot", F.lit(0)).alias("slot"),
+        F.coalesce("lead_part", "lead").alias("lead_part"))
+    several = materialize(held.where("part <> lead_part").select("token").distinct())
+    held = materialize(held.drop("lead_part").join(
+        broadcast_if_small(several, several.count()), "token", "left_semi"))
     main = held.groupBy("token", "part").count().groupBy("token").agg(
-        F.max_by("part", F.struct("count", "part")).alias("main"),
-        F.count("*").alias("parts")).where("parts > 1")
+        F.max_by("part", F.struct("count", "part")).alias("main"))
     asking = held.join(main, "token").where("part <> main").select(
         "token", "doc", F.col("part").alias("own_part"), F.col("size").alias("own_size"),
         F.col("place").alias("own_place"))
@@ -298,7 +306,8 @@ def _open_groups(docs: DataFrame, meetings: DataFrame, groups: DataFrame,
 
     key = ["part", "slot"]
     held = sketches.toDF("doc", "size", "sketch")
-    members = materialize(groups.join(meetings.select(*key).distinct(), key, "left_semi"))
+    members = materialize(meetings.select(*key).distinct().join(groups, key, "left").select(
+        F.coalesce("doc", "part").alias("doc"), *key))
     matrix = held.join(broadcast_if_small(members, members.count()), "doc").groupBy(
         *key).agg(F.collect_list("sketch").alias("sketches")).mapInArrow(
         unite, "part long, slot long, held binary")
