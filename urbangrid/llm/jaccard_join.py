@@ -33,6 +33,7 @@ from urbangrid.operators.components import connected_components
 from urbangrid.operators.layout import broadcast_if_small, materialize, materialize_columns
 from urbangrid.session import checkpoint_root
 
+#: Least bits of a sketch for each token; more bits let fewer different sets pass.
 SKETCH_BITS = 4
 
 
