@@ -1,8 +1,9 @@
-"""Fits on more cells than are held one by one."""
+"""Fits on more cells than are held one by one, and cells that a job reads several times."""
 
 from pyspark.sql import functions as F
 
 from urbangrid.operators import classify
+from urbangrid.plans import inputs
 
 
 def _cells(spark, rows=20_000):
@@ -33,3 +34,17 @@ def test_few_cells_are_fitted_one_by_one(spark):
     cells = _cells(spark, 500)
     rows = classify.training_rows(cells, "fold")
     assert "weight" not in rows.columns and rows.exceptAll(cells).isEmpty()
+
+
+def test_a_job_scans_the_pixels_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+
+    @inputs.cells_computed_once
+    def files(spark, root):
+        return [set(inputs.clean(spark, root).inputFiles()) for _ in range(2)]
+
+    first, second = files(spark, root)
+    assert first == second and not any("raster_pixels" in name for name in first)
+    assert any("raster_pixels" in name for name in inputs.clean(spark, root).inputFiles())
+    stored, = {name.rsplit("/", 1)[0] for name in first}
+    assert spark.read.parquet(stored).exceptAll(inputs.clean(spark, root)).isEmpty()
