@@ -80,6 +80,25 @@ def test_densest_forecast_counts_each_cell_once(spark, root):
     assert total <= 5000
 
 
+def test_window_profile_combines_neighbouring_pixels(spark):
+    from urbangrid.operators.quality import tile_quality
+    step = {"a": 0.01, "b": 0.0, "c": 70.0, "d": 0.0, "e": -0.01, "f": 30.0}
+    tiles = spark.createDataFrame(
+        [(1, 200, 2, step, -9.0)], "tile_id long, width int, height int, "
+        "transform struct<a: double, b: double, c: double, d: double, e: double, f: double>, "
+        "nodata double")
+    rows = [(1, row, col, float(col % 3)) for row in range(2) for col in range(-70, 130)]
+    rows += rows[:90] + [(1, 5, 7, None), (1, 5, 8, float("nan")), (1, 5, 9, -9.0),
+                         (1, None, 63, 1.0), (1, 4, None, 1.0), (1, 3000, 64, 1.0), (2, 0, 0, 1.0)]
+    pixels = spark.createDataFrame(rows, "tile_id long, px_row int, px_col int, value float")
+    out = tile_quality(pixels, tiles)
+    assert "px_col#" not in "".join(
+        line for line in _plan(out).splitlines() if "Exchange hashpartitioning" in line)
+    populated = sum(value > 0 for *_, value in rows[:400])
+    assert sorted(map(tuple, out.collect())) == [
+        (1, 496, 406, 400, 1, 1, 1, populated + 3, 1), (2, 1, 1, None, 0, 0, 0, 1, None)]
+
+
 @pytest.mark.parametrize("name", [
     "populated_pixels", "bbox_clip_cells", "standardized_cells", "grid_id_cells",
     "compound_growth_2030", "grid_block_population", "tile_quality_report",
