@@ -101,3 +101,36 @@ def test_window_delivered_again_is_stored_once(spark, data_dir):
     window = tiles.first().tile_id
     plan = clean_table.pixels_of(pixels, [window])._jdf.queryExecution().executedPlan().toString()
     assert "tile_bucket#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_merge_writes_only_its_own_windows(spark):
+    target = tempfile.mkdtemp(prefix="run-") + "/t"
+    merge_windows(spark, target, _cells(spark, 1, 50), _windows(spark, 1), buckets=1)
+    merge_windows(spark, target, _cells(spark, 2, 3), _windows(spark, 2))
+    merge_windows(spark, target, _cells(spark, 1, 4), _windows(spark, 1))
+    assert spark.read.parquet(f"{target}/data/*/tile_bucket=0").count() == 50 + 3 + 4
+    assert len(_rows(spark, target)) == 3 + 4
+
+
+def test_many_merges_combine_their_parts(spark, monkeypatch):
+    monkeypatch.setattr(clean_table, "PARTS", 3)
+    target, want = tempfile.mkdtemp(prefix="run-") + "/t", {}
+    for k in range(12):
+        tile, n = k % 5, k % 4
+        merge_windows(spark, target, _cells(spark, tile, n, float(k)), _windows(spark, tile),
+                      buckets=2)
+        want[tile] = [(tile, i, 0, 70.0, 30.0, float(k), 2020) for i in range(n)]
+        assert _rows(spark, target) == sorted(row for rows in want.values() for row in rows)
+    parts = clean_table._manifest(spark, target)[1]["parts"]
+    assert max(len(held) for held in parts.values()) <= 6
+
+
+def test_older_table_is_read_and_merged(spark):
+    target = tempfile.mkdtemp(prefix="run-") + "/t"
+    _cells(spark, 1, 3).unionByName(_cells(spark, 2, 2)).write.parquet(
+        f"{target}/data/a/tile_bucket=0")
+    clean_table.publish_text(spark, f"{target}/manifests/v{1:012d}.json",
+                             '{"buckets": 1, "folders": {"0": "data/a"}}')
+    assert len(_rows(spark, target)) == 5
+    merge_windows(spark, target, _cells(spark, 1, 1), _windows(spark, 1))
+    assert [row[0] for row in _rows(spark, target)] == [1, 2, 2]
