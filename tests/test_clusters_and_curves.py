@@ -7,7 +7,8 @@ import pytest
 
 from urbangrid.operators import cluster as K
 from urbangrid.operators import reports as R
-from urbangrid.operators.spatial import nearest_weighted, reachable_centres
+from urbangrid.operators.spatial import (SHORT_LIST, least_value, nearest_weighted,
+                                         reachable_centres, without_own)
 
 
 def _points(spark, pts, clusters=None):
@@ -148,3 +149,13 @@ def test_points_open_few_of_many_centres(spark):
     _, lists, _ = reachable_centres(points, centres, "own")
     most = lists.selectExpr("max(size(_near)) as most", "count(*) as n").first()
     assert most.n >= 10_000 and most.most <= 8
+
+
+def test_least_value_of_short_and_long_lists(spark):
+    """Lists with no other centre, a few and more than are compared without a loop."""
+    lists = [(n, 30.0, 70.0, [(k, k, 30.0 + n - k, 70.0, 0.5) for k in range(n + 1)])
+             for n in (0, 1, SHORT_LIST, SHORT_LIST + 1, 3 * SHORT_LIST)]
+    rows = spark.createDataFrame(lists, "own int, lat double, lon double, _near array<struct<"
+                                 "id: int, other: int, lat: double, lon: double, w: double>>")
+    got = without_own(rows, "own").select("own", least_value().alias("v")).collect()
+    assert {row.own: row.v for row in got} == {n: 1.5 if n else None for n, *_ in lists}
