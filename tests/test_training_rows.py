@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from urbangrid.operators import classify
-from urbangrid.plans import inputs
+from urbangrid.plans import inputs, jobs
 
 
 def _cells(spark, rows=20_000):
@@ -30,6 +30,27 @@ def test_alike_cells_are_fitted_together_and_all_count(spark):
     assert right > 0.97 * cells.count()
 
 
+def test_passing_over_fine_widths_leaves_the_rows_unchanged(spark, monkeypatch):
+    cells = spark.range(60_000).select(
+        F.lit(1).alias("tile_id"), F.col("id").cast("int").alias("px_row"), F.lit(0).alias("px_col"),
+        (30 + F.col("id") % 245 / 90).alias("lat"), (70 + F.floor(F.col("id") / 245) / 90).alias("lon"),
+        F.lit(1.0).alias("density_score"), F.lit(0).alias("is_urban"), F.lit("train").alias("split"))
+    assert classify._first_widening(cells, "split", 5_000) > 0
+    rows = classify.training_rows(cells, "split", most=5_000)
+    monkeypatch.setattr(classify, "_first_widening", lambda *_: 0)
+    every = classify.training_rows(cells, "split", most=5_000)
+    assert 0 < rows.count() <= 5_000
+    assert rows.exceptAll(every).isEmpty() and every.exceptAll(rows).isEmpty()
+
+
+def test_stored_features_are_not_stored_again_for_training(spark, data_dir, tmp_path):
+    root, path = f"{data_dir}/sf0.001", str(tmp_path / "features")
+    inputs.features(spark, root).write.parquet(path)
+    with inputs.stored_inputs(root, features=path):
+        _, split = jobs._fit_classifier(spark, root)
+    assert split.inputFiles() and all("/features/" in name for name in split.inputFiles())
+
+
 def test_few_cells_are_fitted_one_by_one(spark):
     cells = _cells(spark, 500)
     rows = classify.training_rows(cells, "fold")
